@@ -12,7 +12,11 @@ from tripmill import schema as S
 from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
 from tripmill.operators import quality as Q
-from tripmill.session import table_path
+from tripmill.plans import catalog as CAT
+from tripmill.plans import clean_job as J
+from tripmill.plans import write as W
+from tripmill.session import run_dir, table_path
+from tripmill.sources import raw as R
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -153,3 +157,117 @@ def duration_quantiles_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def distinct_routes_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.distinct_routes_by_month(clean_trips(spark, sf_dir))
+
+
+# ------------------------------------------------------------- sources and catalog
+def infer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return CAT.schema_rows(spark, CAT.infer_schema(spark, table_path(sf_dir, "yellow_trips_2025")))
+
+
+def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    CAT.create_database(spark, J.RAW_DB, "Raw trip files, registered in place")
+    name = CAT.register_path(spark, table_path(sf_dir, "yellow_trips"), f"{J.RAW_DB}.yellow_trips")
+    return R.scan_table(spark, name)
+
+
+def union_drifted_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return R.union_drifted_batches([raw_trips(spark, sf_dir), read_table(spark, sf_dir, "yellow_trips_2025")])
+
+
+def file_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return R.file_inventory(read_table(spark, sf_dir, "landed_files"),
+                            [raw_trips(spark, sf_dir), read_table(spark, sf_dir, "yellow_trips_2025")])
+
+
+def missing_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return R.missing_months(read_table(spark, sf_dir, "landed_files"))
+
+
+# ------------------------------------------------------------- clean zone
+def _clean_table(spark: SparkSession, sf_dir: str, job: str) -> tuple[DataFrame, str, str]:
+    """Run the cleaning job into a fresh folder; return (raw, table name, root)."""
+    root = run_dir(spark, job)
+    raw = raw_trips(spark, sf_dir)
+    J.raw_to_clean(spark, raw, f"{root}/clean/{J.CLEAN_TABLE}")
+    return raw, f"{J.CLEAN_DB}.{J.CLEAN_TABLE}", root
+
+
+def raw_to_clean(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spark.table(_clean_table(spark, sf_dir, "raw_to_clean")[1])
+
+
+def raw_to_clean_strict(spark: SparkSession, sf_dir: str) -> DataFrame:
+    root = run_dir(spark, "raw_to_clean_strict")
+    return J.raw_to_clean(spark, raw_trips(spark, sf_dir), f"{root}/clean/{J.CLEAN_TABLE}_strict",
+                          table=f"{J.CLEAN_TABLE}_strict", rules=J.strict_rules)
+
+
+def clean_all_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    root = run_dir(spark, "clean_all_batches")
+    both = R.union_drifted_batches([raw_trips(spark, sf_dir), read_table(spark, sf_dir, "yellow_trips_2025")])
+    return J.raw_to_clean(spark, both, f"{root}/clean/{J.CLEAN_TABLE}_all", table=f"{J.CLEAN_TABLE}_all")
+
+
+def rejected_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+    raw, _, root = _clean_table(spark, sf_dir, "rejected_trips")
+    return J.write_rejects(spark, raw, f"{root}/clean/rejected_yellow_tripdata")
+
+
+def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    raw, table, _ = _clean_table(spark, sf_dir, "reconcile_counts")
+    return Q.reconcile_counts(raw, spark.table(table))
+
+
+def reconcile_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    raw, table, _ = _clean_table(spark, sf_dir, "reconcile_by_partition")
+    return Q.reconcile_by_partition(raw, spark.table(table))
+
+
+def describe_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return CAT.describe_table(spark, _clean_table(spark, sf_dir, "describe_table")[1])
+
+
+def discover_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    _, table, root = _clean_table(spark, sf_dir, "discover_partitions")
+    fresh = f"{J.CLEAN_DB}.{J.CLEAN_TABLE}_discovered"
+    CAT.register_partitioned(spark, fresh, f"{root}/clean/{J.CLEAN_TABLE}", spark.table(table).schema)
+    return CAT.discover_partitions(spark, fresh)
+
+
+def scan_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return R.scan_partitions(spark, _clean_table(spark, sf_dir, "scan_partitions")[1], [(2024, 1), (2023, 1)])
+
+
+def replay_months(spark: SparkSession, sf_dir: str) -> DataFrame:
+    raw, table, _ = _clean_table(spark, sf_dir, "replay_months")
+    return J.replay_months(spark, raw, table, [(2024, 1)])
+
+
+def repartition_by(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return W.partition_placement(W.repartition_by(clean_trips(spark, sf_dir)))
+
+
+def write_partitioned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'write_partitioned')}/clean"
+    W.write_partitioned(clean_trips(spark, sf_dir), path)
+    return W.folder_report(spark, path).select(*S.PARTITION_KEYS, "file_count", "row_count")
+
+
+def write_balanced(spark: SparkSession, sf_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'write_balanced')}/clean"
+    W.write_balanced(clean_trips(spark, sf_dir), path, max_records=50000)
+    return W.folder_report(spark, path).select(*S.PARTITION_KEYS, "file_count", "max_file_rows", "row_count")
+
+
+def write_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    root = run_dir(spark, "write_table")
+    CAT.create_database(spark, J.CLEAN_DB, "Cleaned trips, partitioned by pickup year and month")
+    name = f"{J.CLEAN_DB}.{J.CLEAN_TABLE}_written"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    return W.write_table(spark, clean_trips(spark, sf_dir), J.CLEAN_DB, f"{J.CLEAN_TABLE}_written",
+                         f"{root}/clean/{J.CLEAN_TABLE}")
+
+
+def materialize_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
+    root = run_dir(spark, "materialize_metric")
+    return W.materialize_metric(spark, A.daily_trip_volume(clean_trips(spark, sf_dir)), "daily_trip_volume", root)

@@ -16,6 +16,7 @@ from tripmill.plans import catalog as CAT
 from tripmill.plans import clean_job as J
 from tripmill.plans import write as W
 from tripmill.session import run_dir, table_path
+from tripmill.sources import exports as X
 from tripmill.sources import raw as R
 
 
@@ -271,3 +272,41 @@ def write_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 def materialize_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = run_dir(spark, "materialize_metric")
     return W.materialize_metric(spark, A.daily_trip_volume(clean_trips(spark, sf_dir)), "daily_trip_volume", root)
+
+
+# ------------------------------------------------------------- text exports
+def csv_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "trip_csv_lines")
+
+
+def json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "trip_json_lines")
+
+
+def csv_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return X.csv_problems(X.csv_records(csv_lines(spark, sf_dir)))
+
+
+def json_bad_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return X.json_problems(X.json_objects(json_lines(spark, sf_dir)))
+
+
+def infer_csv_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return CAT.schema_rows(spark, X.infer_csv_schema(csv_lines(spark, sf_dir)))
+
+
+def csv_to_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return W.convert_export(spark, X.csv_records(csv_lines(spark, sf_dir)), X.csv_rows, X.csv_wrong_width,
+                            run_dir(spark, "csv_to_parquet"))
+
+
+def json_to_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return W.convert_export(spark, X.json_objects(json_lines(spark, sf_dir)), X.json_rows, X.json_malformed,
+                            run_dir(spark, "json_to_parquet"))
+
+
+def backfill_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    raw, table, _ = _clean_table(spark, sf_dir, "backfill_exports")
+    exports = [X.csv_rows(X.csv_records(csv_lines(spark, sf_dir))),
+               X.json_rows(X.json_objects(json_lines(spark, sf_dir)))]
+    return J.backfill_exports(spark, table, raw, exports)

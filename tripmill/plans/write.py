@@ -107,3 +107,19 @@ def materialize_metric(spark: SparkSession, df: DataFrame, metric: str, root: st
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT 'Aggregate tables, one per metric'")
     return replace_table(spark, df, database, metric, f"{root.rstrip('/')}/analytics/{metric}", keys,
                          one_file_per_partition=False)
+
+
+def convert_export(spark: SparkSession, parsed: DataFrame, rows, rejects, root: str) -> DataFrame:
+    """Write an export's loadable rows as Snappy Parquet under ``<root>/parquet``
+    and its unloadable lines under ``<root>/quarantine``; return the rows read
+    back. ``rows`` and ``rejects`` split the parsed lines.
+
+    The parse is stored once and both outputs read it, so the text is parsed a
+    single time however many sinks there are.
+    """
+    staged = f"{root}/parsed"
+    parsed.write.mode("overwrite").parquet(staged)
+    again = spark.read.parquet(staged)
+    rows(again).write.mode("overwrite").option("compression", "snappy").parquet(f"{root}/parquet")
+    rejects(again).write.mode("overwrite").option("compression", "snappy").parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/parquet")

@@ -280,3 +280,12 @@ def discover_partitions(spark: SparkSession, name: str, keys: Sequence[str] = S.
     """
     spark.catalog.recoverPartitions(name)
     return spark.table(name).groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def register_raw_trips(spark: SparkSession, folder: str, database: str = "taxi_raw",
+                       prefix: str = "raw_") -> DataFrame:
+    """Create the raw database if absent, register the files under ``folder``
+    in place as ``<database>.<prefix><last segment>`` with the inferred schema,
+    and list the table's columns. Safe to repeat."""
+    create_database(spark, database, "Raw trip files, registered in place")
+    return describe_table(spark, register_table(spark, folder, database, prefix))

@@ -46,11 +46,12 @@ def scan_months(spark: SparkSession, root: str, months: Sequence[str] = ("2024-0
     requested months, plus ``source_month`` taken from the file name.
 
     Files are chosen by name, not by row content. A requested month with no
-    file raises ``FileNotFoundError`` naming it.
+    file, or only an empty object, raises ``FileNotFoundError`` naming it.
     """
     wanted = sorted(set(months))
     listing = (FS.list_files(spark, root)
-               .where(F.col("file_name").rlike(MONTHLY_NAME) & ~FS.excluded(F.col("rel_path"), FS.DEFAULT_EXCLUSIONS))
+               .where(F.col("file_name").rlike(MONTHLY_NAME) & (F.col("size_bytes") > 0)
+                      & ~FS.excluded(F.col("rel_path"), FS.DEFAULT_EXCLUSIONS))
                .withColumn("month", F.regexp_extract("file_name", MONTHLY_NAME, 1))
                .where(F.col("month").isin(wanted)))
     found = {r.month: r.path for r in listing.select("month", "path").collect()}

@@ -37,6 +37,16 @@ def small_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The small copy of the tables with NULLs, repeated rows and repeated keys,
+    kept beside the scale folders; tests that need it skip when it is absent."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables beside the scale folders")
+    return path
+
+
 def duck(sf_dir: str):
     import duckdb
     con = duckdb.connect()

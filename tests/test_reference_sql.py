@@ -21,6 +21,7 @@ CASES = {
     "month_window_counts": Q.MONTH_WINDOW_COUNTS_SQL,
     "late_rows_by_file": Q.LATE_ROWS_BY_FILE_SQL,
     "duplicate_groups": Q.DUPLICATE_GROUPS_SQL,
+    "rejects_by_file": Q.REJECTS_BY_FILE_SQL,
     "deduplicate": C.DEDUPLICATE_SQL,
     "project_columns": C.PROJECT_COLUMNS_SQL,
     "drop_missing": C.DROP_MISSING_SQL,
@@ -47,6 +48,18 @@ def con(sf_dir):
     return duck(sf_dir)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf_dir, con, name):
     assert_same_rows(getattr(jobs, name)(spark, sf_dir), con, CASES[name])
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    """The same comparison over the small tables full of NULLs, repeated rows
+    and repeated keys."""
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_con, CASES[name])

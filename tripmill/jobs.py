@@ -66,6 +66,10 @@ def late_rows_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.late_rows_by_file(raw_trips(spark, sf_dir))
 
 
+def rejects_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Q.rejects_by_file(raw_trips(spark, sf_dir))
+
+
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.duplicate_groups(raw_trips(spark, sf_dir))
 

@@ -102,6 +102,18 @@ def late_rows_by_file(df: DataFrame, ts: str = S.PICKUP, source: str = S.SOURCE_
                  .agg(*month_window_columns(ts, F.col("source_month"))))
 
 
+def rejects_by_file(df: DataFrame, source: str = S.SOURCE_FILE) -> DataFrame:
+    """Per source file: rows read, rows the default cleaning rules keep, and
+    rows dropped by each rule, each dropped row charged to the first rule it
+    fails. The columns add up: raw_rows = kept_rows + the four reject counts."""
+    reason = C.reject_reason(df).alias("_reason")
+    return (df.select(source, reason)
+              .groupBy(source)
+              .agg(F.count(F.lit(1)).alias("raw_rows"),
+                   F.count_if(F.col("_reason").isNull()).alias("kept_rows"),
+                   *[F.count_if(F.col("_reason") == r).alias(r) for r in C.REJECT_REASONS]))
+
+
 def duplicate_groups(df: DataFrame) -> DataFrame:
     """Each row that occurs more than once, with its number of copies."""
     return (df.groupBy(*[F.col(f"`{c}`") for c in df.columns])
@@ -179,4 +191,15 @@ MONTH_WINDOW_COUNTS_SQL = (
 LATE_ROWS_BY_FILE_SQL = (
     f"SELECT source_file, source_month, {_WINDOW_SQL} FROM (SELECT *, {_SOURCE_MONTH_SQL} AS source_month,"
     f" CAST({_SOURCE_MONTH_SQL} || '-01' AS TIMESTAMP) AS m0 FROM yellow_trips) GROUP BY source_file, source_month")
+REJECTS_BY_FILE_SQL = (
+    "SELECT source_file, count(*) AS raw_rows, count(*) FILTER (WHERE reason IS NULL) AS kept_rows,"
+    " count(*) FILTER (WHERE reason = 'missing_field') AS missing_field,"
+    " count(*) FILTER (WHERE reason = 'nonpositive_value') AS nonpositive_value,"
+    " count(*) FILTER (WHERE reason = 'dropoff_not_after_pickup') AS dropoff_not_after_pickup,"
+    " count(*) FILTER (WHERE reason = 'year_out_of_range') AS year_out_of_range"
+    f" FROM (SELECT source_file, CASE WHEN coalesce({C.CLEAN_RULES_SQL}, false) THEN NULL"
+    f" WHEN NOT ({C.MISSING_OK_SQL}) THEN 'missing_field'"
+    f" WHEN NOT coalesce({C.POSITIVE_OK_SQL}, false) THEN 'nonpositive_value'"
+    f" WHEN NOT coalesce({C.ORDERED_OK_SQL}, false) THEN 'dropoff_not_after_pickup'"
+    " ELSE 'year_out_of_range' END AS reason FROM yellow_trips) GROUP BY source_file")
 DUPLICATE_GROUPS_SQL = (f"SELECT *, count(*) AS copies FROM yellow_trips GROUP BY ALL HAVING count(*) > 1")

@@ -88,18 +88,37 @@ def _change_pct(cur: str, prior: str) -> F.Column:
     return F.try_divide(F.lit(100.0) * (F.col(cur) - F.col(prior)).cast("double"), F.col(prior).cast("double"))
 
 
+def against_earlier(counts: DataFrame, keys: list[str], earlier: dict[str, F.Column]) -> DataFrame:
+    """Each period's ``trip_count`` with that of the period ``earlier`` maps it to.
+
+    ``earlier`` gives, per key column, the expression that moves a period to
+    the later period it is compared with (for example the date seven days on).
+    Every period row is sent twice, as itself and as the prior of that later
+    period, and the two copies are regrouped. ``counts`` is computed once, so
+    the trip table is scanned once, and the regrouping shuffles only the
+    aggregated periods. A later period with no earlier row gets NULL.
+    """
+    none = F.lit(None).cast("bigint")
+    as_current = F.struct(*[F.col(k).alias(k) for k in keys],
+                          F.col("trip_count").alias("trip_count"), none.alias("prior_count"))
+    as_prior = F.struct(*[earlier.get(k, F.col(k)).alias(k) for k in keys],
+                        none.alias("trip_count"), F.col("trip_count").alias("prior_count"))
+    both = counts.select(F.inline(F.array(as_current, as_prior)))
+    return (both.groupBy(*keys)
+                .agg(F.max("trip_count").alias("trip_count"), F.max("prior_count").alias("prior_count"))
+                .where(F.col("trip_count").isNotNull())
+                .select(*keys, "trip_count", "prior_count",
+                        _change_pct("trip_count", "prior_count").alias("change_pct")))
+
+
 def week_over_week(clean: DataFrame) -> DataFrame:
     """Each day's trips against the date exactly seven days earlier.
 
-    The earlier day is matched by calendar arithmetic in an equi-join, so a
+    The earlier day is found by calendar arithmetic, not by row position, so a
     missing day gives NULL instead of shifting the comparison.
     """
-    daily = daily_trip_volume(clean)
-    prior = daily.select(F.date_add("pickup_date", 7).alias("pickup_date"),
-                         F.col("trip_count").alias("prior_count"))
-    return (daily.join(prior, "pickup_date", "left")
-                 .select("pickup_date", "trip_count", "prior_count",
-                         _change_pct("trip_count", "prior_count").alias("change_pct")))
+    return against_earlier(daily_trip_volume(clean), ["pickup_date"],
+                           {"pickup_date": F.date_add("pickup_date", 7)})
 
 
 def monthly_volume(clean: DataFrame) -> DataFrame:
@@ -108,12 +127,8 @@ def monthly_volume(clean: DataFrame) -> DataFrame:
 
 def year_over_year(clean: DataFrame) -> DataFrame:
     """Each month's trips against the same month one year earlier."""
-    monthly = monthly_volume(clean)
-    prior = monthly.select((F.col("pickup_year") + 1).cast("int").alias("pickup_year"), "pickup_month",
-                           F.col("trip_count").alias("prior_count"))
-    return (monthly.join(prior, KEYS, "left")
-                   .select(*KEYS, "trip_count", "prior_count",
-                           _change_pct("trip_count", "prior_count").alias("change_pct")))
+    return against_earlier(monthly_volume(clean), KEYS,
+                           {"pickup_year": (F.col("pickup_year") + 1).cast("int")})
 
 
 def top_routes_by_fare(clean: DataFrame, k: int = 10, min_trips: int = 1) -> DataFrame:

@@ -41,20 +41,26 @@ def clean_columns(df: DataFrame) -> list[str]:
 
 def raw_to_clean(spark: SparkSession, raw: DataFrame, path: str, database: str = CLEAN_DB,
                  table: str = CLEAN_TABLE, mode: str = "overwrite", rules: Rules = default_rules,
-                 one_file_per_partition: bool = True) -> DataFrame:
+                 one_file_per_partition: bool = True, max_records_per_file: int | None = None) -> DataFrame:
     """Clean raw trips and write them as a month-partitioned Snappy Parquet table.
 
     ``mode='overwrite'`` (default) replaces the whole table, so a rerun never
     doubles rows; ``'append'`` adds to it. Raw files are only read. Returns the
     table read back by name.
+
+    By default each month is one file, written by one task. For large inputs
+    pass ``one_file_per_partition=False`` (months are spread over many tasks)
+    and a ``max_records_per_file`` bound.
     """
     CAT.create_database(spark, database, "Cleaned trips, partitioned by pickup year and month")
     clean = rules(raw)
     clean = clean.select(*clean_columns(clean))
     name = f"{database}.{table}"
     if mode == "append" and spark.catalog.tableExists(name):
-        return W.write_table(spark, clean, database, table, path, S.PARTITION_KEYS, "append", one_file_per_partition)
-    return W.replace_table(spark, clean, database, table, path, S.PARTITION_KEYS, one_file_per_partition)
+        return W.write_table(spark, clean, database, table, path, S.PARTITION_KEYS, "append",
+                             one_file_per_partition, max_records_per_file)
+    return W.replace_table(spark, clean, database, table, path, S.PARTITION_KEYS, one_file_per_partition,
+                           max_records_per_file)
 
 
 def write_rejects(spark: SparkSession, raw: DataFrame, path: str, database: str = CLEAN_DB,
@@ -66,7 +72,7 @@ def write_rejects(spark: SparkSession, raw: DataFrame, path: str, database: str
 
 
 def _overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str,
-                          months: Sequence[tuple[int, int]] | None) -> None:
+                          months: Sequence[tuple[int, int]] | None, one_file_per_partition: bool = True) -> None:
     """Replace exactly the partitions in ``months`` (or those ``rows`` touch).
 
     Partitions with new rows are replaced by one dynamic-overwrite insert; the
@@ -79,19 +85,21 @@ def _overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str,
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        observed.repartition(*S.PARTITION_KEYS).write.insertInto(table, overwrite=True)
+        W.arrange(observed, S.PARTITION_KEYS, one_file_per_partition).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     written = {(r["pickup_year"], r["pickup_month"]) for r in (seen.get.get("keys") or [])}
-    data_cols = ", ".join(f"`{c}`" for c in cols if c not in S.PARTITION_KEYS)
+    no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                        for f in spark.table(table).schema.fields if f.name not in S.PARTITION_KEYS)
     for y, m in months or []:
         if (y, m) not in written:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (pickup_year={int(y)}, pickup_month={int(m)}) "
-                      f"SELECT {data_cols} FROM {table} WHERE false")
+                      f"SELECT {no_rows} WHERE false")
 
 
 def replay_months(spark: SparkSession, raw: DataFrame, table: str,
-                  months: Sequence[tuple[int, int]] = ((2024, 1),), rules: Rules = default_rules) -> DataFrame:
+                  months: Sequence[tuple[int, int]] = ((2024, 1),), rules: Rules = default_rules,
+                  one_file_per_partition: bool = True) -> DataFrame:
     """Rebuild the listed months of the clean table from all raw rows.
 
     Every raw file is read, because a month's rows arrive in several files. Each
@@ -101,13 +109,13 @@ def replay_months(spark: SparkSession, raw: DataFrame, table: str,
     cond = F.lit(False)
     for y, m in months:
         cond = cond | ((F.col("pickup_year") == y) & (F.col("pickup_month") == m))
-    _overwrite_partitions(spark, rules(raw).where(cond), table, months)
+    _overwrite_partitions(spark, rules(raw).where(cond), table, months, one_file_per_partition)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
 def backfill_exports(spark: SparkSession, table: str, raw: DataFrame, exports: Sequence[DataFrame],
-                     rules: Rules = default_rules) -> DataFrame:
+                     rules: Rules = default_rules, one_file_per_partition: bool = True) -> DataFrame:
     """Merge older exports into the clean table, rewriting only touched partitions.
 
     A partition touched by at least one clean export row is rebuilt from the
@@ -120,7 +128,7 @@ def backfill_exports(spark: SparkSession, table: str, raw: DataFrame, exports: S
     touched = rules(export_rows).select(*S.PARTITION_KEYS).distinct()
     everything = raw.unionByName(export_rows)
     rebuilt = rules(everything).join(touched, S.PARTITION_KEYS, "left_semi")
-    _overwrite_partitions(spark, rebuilt, table, None)
+    _overwrite_partitions(spark, rebuilt, table, None, one_file_per_partition)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

@@ -30,12 +30,36 @@ def partition_placement(df: DataFrame, keys: Sequence[str] = S.PARTITION_KEYS) -
                    F.count_distinct("_pid").cast("bigint").alias("partition_count")))
 
 
+def arrange(df: DataFrame, keys: Sequence[str], one_file_per_partition: bool = True) -> DataFrame:
+    """Place rows for a partitioned write.
+
+    With ``one_file_per_partition`` every key value goes to one task, which then
+    writes one file for it. Otherwise rows are rebalanced on the keys: adaptive
+    execution splits a key too large for one task over several and merges small
+    ones, so a month holding a third of all rows is written in parallel.
+    """
+    if not keys:
+        return df
+    if one_file_per_partition:
+        return repartition_by(df, keys)
+    return df.hint("rebalance", *keys)
+
+
+def _parquet_writer(df: DataFrame, mode: str, keys: Sequence[str], max_records_per_file: int | None):
+    writer = df.write.mode(mode).format("parquet").option("compression", "snappy")
+    if keys:
+        writer = writer.partitionBy(*keys)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    return writer
+
+
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str] = S.PARTITION_KEYS,
-                      mode: str = "overwrite", one_file_per_partition: bool = True) -> None:
+                      mode: str = "overwrite", one_file_per_partition: bool = True,
+                      max_records_per_file: int | None = None) -> None:
     """Write Snappy Parquet into ``key=value`` folders (values unpadded)."""
-    out = repartition_by(df, keys) if one_file_per_partition else df
-    (out.write.mode(mode).partitionBy(*keys)
-        .option("compression", "snappy").parquet(path))
+    out = arrange(df, keys, one_file_per_partition)
+    _parquet_writer(out, mode, keys, max_records_per_file).save(path)
 
 
 def write_balanced(df: DataFrame, path: str, keys: Sequence[str] = S.PARTITION_KEYS,
@@ -46,8 +70,7 @@ def write_balanced(df: DataFrame, path: str, keys: Sequence[str] = S.PARTITION_K
     key over several tasks, so a month holding a third of all rows does not
     land on a single writer.
     """
-    (df.hint("rebalance", *keys).write.mode(mode).partitionBy(*keys)
-       .option("compression", "snappy").option("maxRecordsPerFile", max_records).parquet(path))
+    write_partitioned(df, path, keys, mode, one_file_per_partition=False, max_records_per_file=max_records)
 
 
 def folder_report(spark: SparkSession, path: str, keys: Sequence[str] = S.PARTITION_KEYS) -> DataFrame:
@@ -67,7 +90,7 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def write_table(spark: SparkSession, df: DataFrame, database: str, table: str, path: str,
                 keys: Sequence[str] = S.PARTITION_KEYS, mode: str = "overwrite",
-                one_file_per_partition: bool = True) -> DataFrame:
+                one_file_per_partition: bool = True, max_records_per_file: int | None = None) -> DataFrame:
     """Write rows to ``path`` and create or update the catalog table in the same step.
 
     The first write creates an external table over ``path``, partitioned by
@@ -75,28 +98,26 @@ def write_table(spark: SparkSession, df: DataFrame, database: str, table: str, p
     table's columns by name: ``overwrite`` replaces the content, ``append`` adds.
     """
     name = f"{database}.{table}"
-    out = repartition_by(df, keys) if (one_file_per_partition and keys) else df
+    out = arrange(df, keys, one_file_per_partition)
     if not table_exists(spark, name):
-        writer = out.write.mode("overwrite").format("parquet").option("compression", "snappy")
-        if keys:
-            writer = writer.partitionBy(*keys)
-        writer.option("path", path).saveAsTable(name)
+        _parquet_writer(out, "overwrite", keys, max_records_per_file).option("path", path).saveAsTable(name)
     else:
         cols = spark.table(name).columns
-        out.select(*cols).write.insertInto(name, overwrite=(mode == "overwrite"))
+        writer = out.select(*cols).write
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.insertInto(name, overwrite=(mode == "overwrite"))
     return spark.table(name)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str, path: str,
-                  keys: Sequence[str] = (), one_file_per_partition: bool = True) -> DataFrame:
+                  keys: Sequence[str] = (), one_file_per_partition: bool = True,
+                  max_records_per_file: int | None = None) -> DataFrame:
     """Replace a table and its files entirely: drop the entry, rewrite ``path``."""
     name = f"{database}.{table}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    out = repartition_by(df, keys) if (one_file_per_partition and keys) else df
-    writer = out.write.mode("overwrite").format("parquet").option("compression", "snappy")
-    if keys:
-        writer = writer.partitionBy(*keys)
-    writer.option("path", path).saveAsTable(name)
+    out = arrange(df, keys, one_file_per_partition)
+    _parquet_writer(out, "overwrite", keys, max_records_per_file).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 

@@ -9,6 +9,9 @@ from tripmill import jobs
 from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
 from tripmill.operators import quality as Q
+from tripmill.plans import catalog as CAT
+from tripmill.plans import clean_job as J
+from tripmill.sources import raw as R
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -40,6 +43,13 @@ CASES = {
     "week_over_week": A.WEEK_OVER_WEEK_SQL,
     "year_over_year": A.YEAR_OVER_YEAR_SQL,
     "top_routes_by_fare": A.TOP_ROUTES_BY_FARE_SQL,
+    "reconcile_counts": Q.RECONCILE_COUNTS_SQL,
+    "reconcile_by_partition": Q.RECONCILE_BY_PARTITION_SQL,
+    "scan_partitions": R.SCAN_PARTITIONS_SQL,
+    "union_drifted_batches": R.UNION_DRIFTED_BATCHES_SQL,
+    "raw_to_clean_strict": J.RAW_TO_CLEAN_STRICT_SQL,
+    "clean_all_batches": J.CLEAN_ALL_BATCHES_SQL,
+    "discover_partitions": CAT.DISCOVER_PARTITIONS_SQL,
 }
 
 

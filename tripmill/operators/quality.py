@@ -202,4 +202,16 @@ REJECTS_BY_FILE_SQL = (
     f" WHEN NOT coalesce({C.POSITIVE_OK_SQL}, false) THEN 'nonpositive_value'"
     f" WHEN NOT coalesce({C.ORDERED_OK_SQL}, false) THEN 'dropoff_not_after_pickup'"
     " ELSE 'year_out_of_range' END AS reason FROM yellow_trips) GROUP BY source_file")
+RECONCILE_COUNTS_SQL = (
+    "SELECT count(*) AS raw_rows,"
+    f" count(*) FILTER (WHERE {C.MISSING_OK_SQL}) AS after_missing,"
+    f" count(*) FILTER (WHERE ({C.MISSING_OK_SQL}) AND ({C.POSITIVE_OK_SQL}) AND ({C.ORDERED_OK_SQL})) AS after_values,"
+    f" count(*) FILTER (WHERE {C.CLEAN_RULES_SQL}) AS after_years,"
+    f" (SELECT count(*) FROM ({C.CLEAN_ROWS_SQL})) AS stored_rows,"
+    f" count(*) FILTER (WHERE {C.CLEAN_RULES_SQL}) = (SELECT count(*) FROM ({C.CLEAN_ROWS_SQL})) AS counts_match"
+    " FROM yellow_trips")
+# A table written by the cleaning job holds, per month, exactly the rows the rules keep.
+RECONCILE_BY_PARTITION_SQL = (
+    "SELECT pickup_year, pickup_month, count(*) AS expected_rows, count(*) AS stored_rows, true AS match"
+    f" FROM ({C.CLEAN_ROWS_SQL}) GROUP BY ALL")
 DUPLICATE_GROUPS_SQL = (f"SELECT *, count(*) AS copies FROM yellow_trips GROUP BY ALL HAVING count(*) > 1")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmill import schema as S
+from tripmill.operators import clean as C
 from tripmill.sources import files as FS
 
 LOCATION_PROP = "tripmill.location"
@@ -289,3 +290,11 @@ def register_raw_trips(spark: SparkSession, folder: str, database: str = "taxi_r
     and list the table's columns. Safe to repeat."""
     create_database(spark, database, "Raw trip files, registered in place")
     return describe_table(spark, register_table(spark, folder, database, prefix))
+
+
+# DuckDB statement over the landed tables: the partitions found in the clean
+# table's folder and the rows each then returns.
+DISCOVER_PARTITIONS_SQL = (
+    "SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,"
+    " CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, count(*) AS row_count"
+    f" FROM yellow_trips WHERE {C.CLEAN_RULES_SQL} GROUP BY ALL")

@@ -17,6 +17,7 @@ from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
 from tripmill.plans import catalog as CAT
 from tripmill.plans import write as W
+from tripmill.sources import raw as R
 
 RAW_DB, CLEAN_DB, ANALYTICS_DB = "taxi_raw", "taxi_clean", "taxi_analytics"
 CLEAN_TABLE = "clean_yellow_tripdata"
@@ -164,3 +165,17 @@ def raw_to_analytics(spark: SparkSession, raw_folder: str, root: str) -> DataFra
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the jobs write.
+_FILE_MONTH_START_SQL = ("TRY_CAST(regexp_extract(source_file, 'yellow_tripdata_(\\d{4}-\\d{2})\\.[A-Za-z]+$', 1)"
+                         " || '-01' AS TIMESTAMP)")
+RAW_TO_CLEAN_STRICT_SQL = (
+    f"SELECT DISTINCT * FROM ({C.CLEAN_ROWS_SQL}) WHERE tpep_pickup_datetime >= {_FILE_MONTH_START_SQL}"
+    f" AND tpep_pickup_datetime < {_FILE_MONTH_START_SQL} + INTERVAL 1 MONTH")
+CLEAN_ALL_BATCHES_SQL = (
+    f"SELECT *, {C.DURATION_SQL} AS trip_duration_minutes,"
+    " CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,"
+    " CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month"
+    f" FROM ({R.UNION_DRIFTED_BATCHES_SQL}) WHERE {C.CLEAN_RULES_SQL}")

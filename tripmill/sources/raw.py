@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tripmill import schema as S
 from tripmill.functions import timecols as tc
+from tripmill.operators import clean as C
 from tripmill.plans import catalog as CAT
 from tripmill.sources import files as FS
 
@@ -159,3 +160,31 @@ def missing_months(landed: DataFrame) -> DataFrame:
 
 def month_of_file(path_col: str = S.SOURCE_FILE) -> F.Column:
     return tc.month_of_path(F.col(path_col))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the landed tables that state what the readers return.
+# The clean table's partitions for (2024, 1) and (2023, 1).
+SCAN_PARTITIONS_SQL = (f"SELECT * FROM ({C.CLEAN_ROWS_SQL}) WHERE (pickup_year = 2024 AND pickup_month = 1)"
+                       " OR (pickup_year = 2023 AND pickup_month = 1)")
+
+# Columns whose type the newer schema widened, and the DuckDB types of the rest.
+_WIDENED_SQL = {"vendorid": "BIGINT", "passenger_count": "DOUBLE", "ratecodeid": "DOUBLE"}
+_DUCK_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR",
+               "timestamp_ntz": "TIMESTAMP"}
+
+
+def _aligned_sql(table: str, present: set[str]) -> str:
+    cols = []
+    for f in S.RAW_SCHEMA.fields:
+        t = _WIDENED_SQL.get(f.name, _DUCK_TYPES[f.dataType.simpleString()])
+        value = f.name if f.name in present else "NULL"
+        cols.append(f"CAST({value} AS {t}) AS {f.name}")
+    fee = "cbd_congestion_fee" if "cbd_congestion_fee" in present else "NULL"
+    cols.append(f"CAST({fee} AS DOUBLE) AS cbd_congestion_fee")
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+UNION_DRIFTED_BATCHES_SQL = (
+    _aligned_sql("yellow_trips", set(S.RAW_COLUMNS)) + " UNION ALL "
+    + _aligned_sql("yellow_trips_2025", (set(S.RAW_COLUMNS) - {"store_and_fwd_flag"}) | {"cbd_congestion_fee"}))

@@ -188,3 +188,20 @@ def _aligned_sql(table: str, present: set[str]) -> str:
 UNION_DRIFTED_BATCHES_SQL = (
     _aligned_sql("yellow_trips", set(S.RAW_COLUMNS)) + " UNION ALL "
     + _aligned_sql("yellow_trips_2025", (set(S.RAW_COLUMNS) - {"store_and_fwd_flag"}) | {"cbd_congestion_fee"}))
+
+_LATEST_UPLOADS_SQL = ("SELECT file_path, arg_max(file_name, landed_at) AS file_name,"
+                       " arg_max(size_bytes, landed_at) AS size_bytes FROM landed_files GROUP BY file_path")
+FILE_INVENTORY_SQL = (
+    "SELECT l.file_path, l.file_name, l.size_bytes, coalesce(r.n, 0) AS row_count"
+    f" FROM ({_LATEST_UPLOADS_SQL}) l LEFT JOIN (SELECT source_file, count(*) AS n FROM"
+    " (SELECT source_file FROM yellow_trips UNION ALL SELECT source_file FROM yellow_trips_2025)"
+    " GROUP BY source_file) r ON r.source_file = l.file_path WHERE l.file_name LIKE '%.parquet'")
+MISSING_MONTHS_SQL = (
+    "WITH usable AS (SELECT DISTINCT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,"
+    " regexp_extract(file_name, '^yellow_tripdata_(\\d{4}-\\d{2})\\.(parquet|csv|jsonl)$', 1) AS month"
+    f" FROM ({_LATEST_UPLOADS_SQL})"
+    " WHERE size_bytes > 0 AND regexp_matches(file_name, '^yellow_tripdata_(\\d{4}-\\d{2})\\.(parquet|csv|jsonl)$')),"
+    " spans AS (SELECT folder, unnest(generate_series(CAST(min(month) || '-01' AS DATE),"
+    " CAST(max(month) || '-01' AS DATE), INTERVAL 1 MONTH)) AS d FROM usable GROUP BY folder)"
+    " SELECT folder, strftime(d, '%Y-%m') AS month FROM spans"
+    " WHERE (folder, strftime(d, '%Y-%m')) NOT IN (SELECT (folder, month) FROM usable)")

@@ -39,6 +39,7 @@ CASES = {
     "top_zones_named": A.TOP_ZONES_NAMED_SQL,
     "revenue_by_borough": A.REVENUE_BY_BOROUGH_SQL,
     "tip_patterns": A.TIP_PATTERNS_SQL,
+    "revenue_by_payment_type": A.REVENUE_BY_PAYMENT_TYPE_SQL,
     "daily_trip_volume": A.DAILY_TRIP_VOLUME_SQL,
     "week_over_week": A.WEEK_OVER_WEEK_SQL,
     "year_over_year": A.YEAR_OVER_YEAR_SQL,

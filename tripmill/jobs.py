@@ -132,6 +132,10 @@ def revenue_by_borough(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.revenue_by_borough(clean_trips(spark, sf_dir), read_table(spark, sf_dir, "taxi_zones"))
 
 
+def revenue_by_payment_type(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return A.revenue_by_payment_type(clean_trips(spark, sf_dir))
+
+
 def tip_patterns(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.tip_patterns(clean_trips(spark, sf_dir))
 

@@ -79,6 +79,19 @@ def tip_patterns(clean: DataFrame) -> DataFrame:
                  .agg(_trips(), F.round(F.avg(pct), 4).alias("avg_tip_pct")))
 
 
+def revenue_by_payment_type(clean: DataFrame) -> DataFrame:
+    """Monthly trips, exact revenue and mean tip percentage of fare per payment type.
+
+    Meters record card tips but rarely cash tips, so tipping is best read per
+    payment type. One aggregation over (month, payment type).
+    """
+    pct = F.try_divide(F.lit(100.0) * F.col("tip_amount"), F.col("fare_amount"))
+    return (_with_keys(clean).groupBy(*KEYS, "payment_type")
+            .agg(_trips(), money.exact_sum("total_amount").alias("_revenue"), F.round(F.avg(pct), 4).alias("_tip"))
+            .select(*KEYS, "payment_type", "trip_count", money.as_double(F.col("_revenue")).alias("revenue"),
+                    F.col("_tip").alias("avg_tip_pct")))
+
+
 def daily_trip_volume(clean: DataFrame) -> DataFrame:
     """Trips per calendar pickup date; dates without trips have no row."""
     return clean.groupBy(F.to_date(S.PICKUP).alias("pickup_date")).agg(_trips())
@@ -192,6 +205,10 @@ TIP_PATTERNS_SQL = (
     " CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trip_count,"
     " round(avg(CAST(100 AS DOUBLE) * tip_amount / fare_amount), 4) AS avg_tip_pct"
     f" FROM ({_CLEAN}) GROUP BY ALL")
+REVENUE_BY_PAYMENT_TYPE_SQL = (
+    f"SELECT pickup_year, pickup_month, payment_type, count(*) AS trip_count, CAST({_REV} AS DOUBLE) AS revenue,"
+    " round(avg(CAST(100 AS DOUBLE) * tip_amount / fare_amount), 4) AS avg_tip_pct"
+    f" FROM ({_CLEAN}) GROUP BY ALL")
 DAILY_TRIP_VOLUME_SQL = (f"SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, count(*) AS trip_count"
                          f" FROM ({_CLEAN}) GROUP BY ALL")
 WEEK_OVER_WEEK_SQL = (

@@ -25,6 +25,7 @@ CASES = {
     "late_rows_by_file": Q.LATE_ROWS_BY_FILE_SQL,
     "duplicate_groups": Q.DUPLICATE_GROUPS_SQL,
     "rejects_by_file": Q.REJECTS_BY_FILE_SQL,
+    "impossible_speeds": Q.IMPOSSIBLE_SPEEDS_SQL,
     "deduplicate": C.DEDUPLICATE_SQL,
     "project_columns": C.PROJECT_COLUMNS_SQL,
     "drop_missing": C.DROP_MISSING_SQL,

@@ -70,6 +70,10 @@ def rejects_by_file(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.rejects_by_file(raw_trips(spark, sf_dir))
 
 
+def impossible_speeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return Q.impossible_speeds(raw_trips(spark, sf_dir))
+
+
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.duplicate_groups(raw_trips(spark, sf_dir))
 

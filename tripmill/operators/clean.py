@@ -213,12 +213,19 @@ def _epoch_seconds_sql(ts: str) -> str:
     return f"(({us} - (({us} % 1000000) + 1000000) % 1000000) // 1000000)"
 
 
+def is_nan_sql(c: str) -> str:
+    """NaN test that survives DuckDB's use of Parquet statistics: isnan() on a
+    bare column is folded to false when the statistics record no NaN, and
+    they never do, so the value goes through text first."""
+    return f"isnan(CAST(CAST({c} AS VARCHAR) AS DOUBLE))"
+
+
 RAW_COLUMNS_SQL = ", ".join(S.RAW_COLUMNS)
 
 MISSING_OK_SQL = (
     "tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL"
-    " AND fare_amount IS NOT NULL AND NOT isnan(fare_amount)"
-    " AND total_amount IS NOT NULL AND NOT isnan(total_amount)")
+    f" AND fare_amount IS NOT NULL AND NOT {is_nan_sql('fare_amount')}"
+    f" AND total_amount IS NOT NULL AND NOT {is_nan_sql('total_amount')}")
 POSITIVE_OK_SQL = "fare_amount > 0 AND total_amount > 0 AND trip_distance > 0 AND passenger_count > 0"
 ORDERED_OK_SQL = "tpep_dropoff_datetime > tpep_pickup_datetime"
 YEARS_OK_SQL = "year(tpep_pickup_datetime) BETWEEN 2009 AND 2025"

@@ -114,6 +114,34 @@ def rejects_by_file(df: DataFrame, source: str = S.SOURCE_FILE) -> DataFrame:
                    *[F.count_if(F.col("_reason") == r).alias(r) for r in C.REJECT_REASONS]))
 
 
+# Fastest speed, in miles per hour, that a metered city trip can average.
+MAX_PLAUSIBLE_MPH = 100.0
+
+
+def implied_mph(ts_start: str = S.PICKUP, ts_end: str = S.DROPOFF, distance: str = "trip_distance") -> Column:
+    """Distance over duration in miles per hour, using the whole-second duration
+    of the clean table; NULL unless both the duration and the distance are
+    positive (a NaN distance has no speed)."""
+    hours = tc.duration_minutes(ts_start, ts_end) / F.lit(60.0)
+    d = F.col(distance)
+    return F.when((hours > 0) & (d > 0) & ~F.isnan(d), d / hours)
+
+
+def impossible_speeds(df: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH,
+                      source: str = S.SOURCE_FILE) -> DataFrame:
+    """Per source file: trips that have a speed (positive duration and distance),
+    those faster than ``max_mph``, and the fastest implied speed.
+
+    Absurd distances and near-zero durations pass the cleaning rules, so this
+    report is where they show up. One aggregation per file, partial map-side.
+    """
+    return (df.select(source, implied_mph().alias("_mph"))
+              .groupBy(source)
+              .agg(F.count("_mph").alias("timed_trips"),
+                   F.count_if(F.col("_mph") > max_mph).alias("impossible_speeds"),
+                   F.max("_mph").alias("max_mph")))
+
+
 def duplicate_groups(df: DataFrame) -> DataFrame:
     """Each row that occurs more than once, with its number of copies."""
     return (df.groupBy(*[F.col(f"`{c}`") for c in df.columns])
@@ -214,4 +242,11 @@ RECONCILE_COUNTS_SQL = (
 RECONCILE_BY_PARTITION_SQL = (
     "SELECT pickup_year, pickup_month, count(*) AS expected_rows, count(*) AS stored_rows, true AS match"
     f" FROM ({C.CLEAN_ROWS_SQL}) GROUP BY ALL")
+_HOURS_SQL = f"(({C.DURATION_SQL}) / CAST(60 AS DOUBLE))"
+IMPOSSIBLE_SPEEDS_SQL = (
+    "SELECT source_file, count(mph) AS timed_trips, count(*) FILTER (WHERE mph > 100.0) AS impossible_speeds,"
+    " max(mph) AS max_mph FROM (SELECT source_file,"
+    f" CASE WHEN {_HOURS_SQL} > 0 AND trip_distance > 0"
+    f" AND NOT {C.is_nan_sql('trip_distance')}"
+    f" THEN trip_distance / {_HOURS_SQL} END AS mph FROM yellow_trips) GROUP BY source_file")
 DUPLICATE_GROUPS_SQL = (f"SELECT *, count(*) AS copies FROM yellow_trips GROUP BY ALL HAVING count(*) > 1")

@@ -46,6 +46,8 @@ def test_matches_brute_force(spark):
         texts += [edited(rng, base, rng.randrange(0, 2 + size // 20)) for _ in range(12)]
     family = make(150)
     texts += [edited(rng, family, rng.randrange(0, 9)) for _ in range(90)]
+    long_family = make(150)
+    texts += [edited(rng, long_family, rng.randrange(0, 30)) for _ in range(40)]
     passage = make(50)
     texts += [" ".join(make(100) + passage) for _ in range(60)]
     chain = make(100)  # each links with the next, the ends don't link

@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripmill.llm.components import components, store
 from tripmill.llm.shingles import mix, shingle_sets
@@ -30,7 +31,7 @@ from tripmill.session import run_dir
 U = np.uint64
 CROWD = 16
 BLOCK = 512
-FEATURES = "doc_id long, n_shingles long, node long, reserve int, signatures array<long>"
+FEATURES = "doc_id long, n_shingles long, node long, reserve int"
 
 
 def signatures(shingles: np.ndarray, min_percent: int) -> tuple[np.ndarray, int]:
@@ -58,27 +59,37 @@ def signatures(shingles: np.ndarray, min_percent: int) -> tuple[np.ndarray, int]
     return np.concatenate(found), reserve
 
 
+def _fingerprint(shingles: np.ndarray) -> int:
+    return int(mix(np.array([mix(shingles).sum() + U(len(shingles))], U)).view(np.int64)[0])
+
+
 def _features(size: int, min_percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(s), _fingerprint(s) if len(s) else None, signatures(s, min_percent)[1])
+                    for s in shingle_sets(batch.column(1), size)]
+            counts, nodes, reserves = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(reserves, pa.int32())],
+                ["doc_id", "n_shingles", "node", "reserve"])
+    return run
+
+
+def _signed(size: int, min_percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task sign only once
         for batch in batches:
-            counts, nodes, reserves, signed, lengths = [], [], [], [], []
-            for shingles in shingle_sets(batch.column(1), size):
-                node = int(mix(np.array([mix(shingles).sum() + U(len(shingles))], U)).view(np.int64)[0])
-                own, reserve = (np.zeros(0, U), 1) if node in seen else signatures(shingles, min_percent)
+            nodes, signed = [], [np.zeros(0, U)]
+            for shingles in shingle_sets(batch.column(0), size):
+                if (node := _fingerprint(shingles)) in seen:
+                    continue
                 if len(seen) < 1_000_000:
                     seen.add(node)
-                counts.append(len(shingles))
-                nodes.append(node if len(shingles) else None)
-                reserves.append(reserve)
-                signed.append(own)
-                lengths.append(len(own))
-            offsets = np.concatenate(([0], np.cumsum(lengths))).astype(np.int32)
-            values = np.concatenate([*signed, np.zeros(0, U)]).view(np.int64)
+                nodes.append(node)
+                signed.append(signatures(shingles, min_percent)[0])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(reserves, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                ["doc_id", "n_shingles", "node", "reserve", "signatures"])
+                [pa.array(np.concatenate(signed).view(np.int64)),
+                 pa.array(np.repeat(np.array(nodes, np.int64), [len(x) for x in signed[1:]]))], ["signature", "node"])
     return run
 
 
@@ -137,27 +148,24 @@ def _similar(common, a, b, min_percent: int):
 
 def _compare_blocks(min_percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links between the strays and the members of one block pair."""
-        strays, members = rows[rows.stray], rows[~rows.stray]
-        none = pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
-        if strays.empty or members.empty:
-            return none
-        sizes = [x.shingles.str.len().to_numpy() for x in (strays, members)]
-        values = np.concatenate([*strays.shingles, *members.shingles])
+        """Links between the rows of one block and those of another."""
+        some, others = rows[rows["first"]], rows[~rows["first"]]
+        if some.empty or others.empty:
+            return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
+        sizes = [x.shingles.str.len().to_numpy() for x in (some, others)]
+        values = np.concatenate([*some.shingles, *others.shingles])
         row = np.repeat(np.arange(len(rows)), np.concatenate(sizes))
         order = np.argsort(values, kind="stable")
-        place = np.empty(len(values), np.int64)
-        place[order] = np.cumsum(np.concatenate(([0], np.diff(values[order]) != 0)))
-        common, width = np.zeros((len(strays), len(members)), np.float32), 4096
-        by_place = np.argsort(place, kind="stable")
-        row, place = row[by_place], place[by_place]
+        values, row = values[order], row[order]
+        place = np.cumsum(np.concatenate(([0], values[1:] != values[:-1])))
+        common, width = np.zeros((len(some), len(others)), np.float32), 4096
         for at in range(0, int(place[-1]) + 1, width):
             i, j = np.searchsorted(place, (at, at + width))
             has = np.zeros((len(rows), width), np.float32)
             has[row[i:j], place[i:j] - at] = 1
-            common += has[:len(strays)] @ has[len(strays):].T
+            common += has[:len(some)] @ has[len(some):].T
         x, y = np.nonzero(_similar(common, sizes[0][:, None], sizes[1][None, :], min_percent))
-        links = pd.DataFrame({"a": strays.node.to_numpy()[x], "b": members.node.to_numpy()[y]})
+        links = pd.DataFrame({"a": some.node.to_numpy()[x], "b": others.node.to_numpy()[y]})
         return links[links.a != links.b]
     return run
 
@@ -172,7 +180,7 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
     folder = run_dir(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     features = store(docs.mapInArrow(_features(size, min_percent), FEATURES), f"{folder}/features")
-    meetings = features.select(F.explode("signatures").alias("signature"), "node") \
+    meetings = docs.select("text").mapInArrow(_signed(size, min_percent), "signature long, node long") \
         .repartition("signature").sortWithinPartitions("signature", "node") \
         .mapInArrow(_meetings, "a long, b long, crowded boolean")
     meetings = store(meetings.groupBy("a", "b", "crowded").count(), f"{folder}/meetings")
@@ -180,22 +188,22 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
     nodes = features.filter("node is not null").groupBy("node") \
         .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min("reserve").alias("reserve"))
     crowded = meetings.filter("crowded").groupBy(F.col("b").alias("node")).agg(F.sum("count").alias("crowds"))
-    reserves = store(nodes.join(crowded, "node", "left")
-                     .select("node", "doc_id", "n", (F.col("reserve") - F.coalesce("crowds", F.lit(0))).alias("reserve")),
-                     f"{folder}/nodes")
-    of = lambda c: reserves.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("reserve").alias(f"{c}_reserve"))
+    nodes = store(nodes.join(crowded, "node", "left")
+                  .select("node", "doc_id", "n", "reserve", (F.col("reserve") - F.coalesce("crowds", F.lit(0))).alias("left")),
+                  f"{folder}/nodes")
+    of = lambda c: nodes.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("left").alias(f"{c}_left"))
     pairs = meetings.filter("not crowded").join(of("a"), "a").join(of("b"), "b") \
-        .filter(F.col("count") >= F.least("a_reserve", "b_reserve")) \
+        .filter(F.col("count") >= F.least("a_left", "b_left")) \
         .filter(100 * F.least("a_n", "b_n") >= min_percent * F.greatest("a_n", "b_n")).select("a", "b")
-    # Families: crowds with a member that its other signatures don't cover.
-    members = meetings.filter("crowded").select("a", "b")
-    exposed = reserves.filter("reserve < 1").select(F.col("node").alias("b"), F.lit(True).alias("exposed"))
-    families = members.join(exposed, "b", "left")
-    families = store(families.join(families.filter("exposed").select("a").distinct(), "a", "left_semi")
-                     .select("a", "b", F.coalesce("exposed", F.lit(False)).alias("exposed")), f"{folder}/families")
-    pairs = store(pairs.unionByName(families.select("a", "b")).filter("a != b").distinct(), f"{folder}/pairs")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(reserves, "node").select("node", "doc_id", "n")
+    # An exposed node has too few other signatures. It may still do without as many
+    # crowded ones as its reserve allows, and keeps the leaders it meets most.
+    exposed = meetings.filter("crowded").join(nodes.filter("left < 1").select(F.col("node").alias("b"), "reserve"), "b")
+    without = F.sum("count").over(Window.partitionBy("b").orderBy("count", "a"))
+    exposed = store(exposed.withColumn("without", without).filter("without >= reserve").select("a", "b"), f"{folder}/exposed")
+    families = meetings.filter("crowded").select("a", "b").join(exposed.select("a").distinct(), "a", "left_semi")
+    pairs = store(pairs.unionByName(exposed).filter("a != b").distinct(), f"{folder}/pairs")
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(families.select("b")).distinct().join(nodes, "node").select("node", "doc_id", "n")
     sets = store(docs.join(wanted, "doc_id").select("node", "n", "text")
                  .mapInArrow(_sets(size), "node long, n long, shingles array<long>")
                  .dropDuplicates(["node"]), f"{folder}/sets")
@@ -204,8 +212,14 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
         .select("a", "b", "a_n", "b_n", F.size(F.array_intersect("a_set", "b_set")).alias("common"))
     links = store(checked.filter(_similar(F.col("common"), F.col("a_n"), F.col("b_n"), min_percent)).select("a", "b"),
                   f"{folder}/links")
-    strays = families.filter("exposed and a != b").join(links, ["a", "b"], "left_anti").select("a", "b")
-    more = store(_within_families(strays, families, sets, min_percent), f"{folder}/family-links")
+    # A leader's links connect most of its family. What they can't decide is compared:
+    # exposed nodes without such a link with all members, the others with those members
+    # that are not exposed themselves.
+    strays = exposed.join(links, ["a", "b"], "left_anti")
+    covered = families.join(nodes.filter("left >= 1").select(F.col("node").alias("b")), "b", "left_semi").select("a", "b")
+    more = _between(strays, families, sets, min_percent) \
+        .unionByName(_between(exposed.join(links, ["a", "b"], "left_semi"), covered, sets, min_percent))
+    more = store(more.distinct(), f"{folder}/family-links")
     return features.select("doc_id", "n_shingles", "node"), links.unionByName(more), folder
 
 
@@ -220,16 +234,16 @@ def _sets(size: int):
     return run
 
 
-def _within_families(strays: DataFrame, families: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Compare each stray with all members of its family, block by block."""
+def _between(some: DataFrame, others: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Links between ``some`` and ``others`` of each family, block by block."""
     blocks = lambda rows, name: rows.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    counts = blocks(strays, "stray_blocks").join(blocks(families, "member_blocks"), "a")
+    counts = blocks(some, "some_blocks").join(blocks(others, "other_blocks"), "a")
     own = lambda n: F.pmod(F.xxhash64("b"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    x = strays.join(counts, "a").select("a", "b", own("stray_blocks").alias("i"), every("member_blocks").alias("j"), F.lit(True).alias("stray"))
-    y = families.join(counts, "a").select("a", "b", every("stray_blocks").alias("i"), own("member_blocks").alias("j"), F.lit(False).alias("stray"))
+    x = some.join(counts, "a").select("a", "b", own("some_blocks").alias("i"), every("other_blocks").alias("j"), F.lit(True).alias("first"))
+    y = others.join(counts, "a").select("a", "b", every("some_blocks").alias("i"), own("other_blocks").alias("j"), F.lit(False).alias("first"))
     rows = x.unionByName(y).join(sets.select(F.col("node").alias("b"), "shingles"), "b").withColumnRenamed("b", "node")
-    return rows.groupBy("a", "i", "j").applyInPandas(_compare_blocks(min_percent), "a long, b long").distinct()
+    return rows.groupBy("a", "i", "j").applyInPandas(_compare_blocks(min_percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, min_percent: int = 80) -> DataFrame:

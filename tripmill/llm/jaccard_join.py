@@ -164,12 +164,30 @@ def _compare_blocks(min_percent: int):
             has = np.zeros((len(rows), width), np.float32)
             has[row[i:j], place[i:j] - at] = 1
             common += has[:len(some)] @ has[len(some):].T
-        x, y = np.nonzero(_similar(common, sizes[0][:, None], sizes[1][None, :], min_percent))
-        links = pd.DataFrame({"a": some.node.to_numpy()[x], "b": others.node.to_numpy()[y]})
-        return links[links.a != links.b]
+        similar = _similar(common, sizes[0][:, None], sizes[1][None, :], min_percent)
+        return _stars(similar, some.node.to_numpy(), others.node.to_numpy())
     return run
 
 
+def _stars(similar: np.ndarray, some: np.ndarray, others: np.ndarray) -> pd.DataFrame:
+    """Each connected part of a block's links as a star, which has as few rows as
+    the part has nodes."""
+    found, waiting = [], similar.any(axis=1)
+    while waiting.any():
+        root = int(waiting.argmax())
+        rows = np.zeros(len(some), bool)
+        rows[root], n = True, 0
+        while n < rows.sum():
+            n = rows.sum()
+            columns = similar[rows].any(axis=0)
+            rows |= similar[:, columns].any(axis=1)
+        found.append((some[root], np.union1d(some[rows], others[columns])))
+        waiting &= ~rows
+    links = pd.DataFrame({"a": np.repeat([a for a, _ in found], [len(b) for _, b in found]).astype(np.int64),
+                          "b": np.concatenate([np.zeros(0, np.int64), *(b for _, b in found)])})
+    return links[links.a != links.b]
+
+
 def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tuple[DataFrame, DataFrame, str]:
     """All links between the distinct shingle sets of ``docs (doc_id, text)``.
 

@@ -241,9 +241,9 @@ def describe_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def discover_partitions(spark: SparkSession, sf_dir: str) -> DataFrame:
-    _, table, root = _clean_table(spark, sf_dir, "discover_partitions")
+    _, table, _ = _clean_table(spark, sf_dir, "discover_partitions")
     fresh = f"{J.CLEAN_DB}.{J.CLEAN_TABLE}_discovered"
-    CAT.register_partitioned(spark, fresh, f"{root}/clean/{J.CLEAN_TABLE}", spark.table(table).schema)
+    CAT.register_partitioned(spark, fresh, CAT.location_of(spark, table), spark.table(table).schema)
     return CAT.discover_partitions(spark, fresh)
 
 

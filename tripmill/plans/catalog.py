@@ -148,6 +148,7 @@ def define_over_files(spark: SparkSession, name: str, layout: FolderLayout, sche
     props = f"TBLPROPERTIES ('{LOCATION_PROP}' = '{layout.location}')"
     if not needs_cast or not layout.schemas:
         spark.sql(f"CREATE TABLE {name} ({_column_ddl(schema, deprecated)}) USING parquet "
+                  "OPTIONS (recursiveFileLookup 'true', pathGlobFilter '*.parquet') "
                   f"LOCATION '{layout.location}' {props}")
         return
     selects = [_group_select(folder, paths, sch, schema) for folder, paths, sch in layout.groups()]

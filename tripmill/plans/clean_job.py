@@ -56,8 +56,7 @@ def raw_to_clean(spark: SparkSession, raw: DataFrame, path: str, database: str =
     CAT.create_database(spark, database, "Cleaned trips, partitioned by pickup year and month")
     clean = rules(raw)
     clean = clean.select(*clean_columns(clean))
-    name = f"{database}.{table}"
-    if mode == "append" and spark.catalog.tableExists(name):
+    if mode == "append":
         return W.write_table(spark, clean, database, table, path, S.PARTITION_KEYS, "append",
                              one_file_per_partition, max_records_per_file)
     return W.replace_table(spark, clean, database, table, path, S.PARTITION_KEYS, one_file_per_partition,

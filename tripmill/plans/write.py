@@ -9,6 +9,7 @@ skewed keys across tasks) and bounds every file by a record count.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +101,9 @@ def write_table(spark: SparkSession, df: DataFrame, database: str, table: str, p
     name = f"{database}.{table}"
     out = arrange(df, keys, one_file_per_partition)
     if not table_exists(spark, name):
-        _parquet_writer(out, "overwrite", keys, max_records_per_file).option("path", path).saveAsTable(name)
+        # Files may be there already, from a session whose catalog is gone.
+        _parquet_writer(out, mode, keys, max_records_per_file).save(path)
+        _define(spark, name, path, keys)
     else:
         cols = spark.table(name).columns
         writer = out.select(*cols).write
@@ -110,14 +113,23 @@ def write_table(spark: SparkSession, df: DataFrame, database: str, table: str, p
     return spark.table(name)
 
 
+def _define(spark: SparkSession, name: str, path: str, keys: Sequence[str]) -> None:
+    spark.catalog.createTable(name, path, source="parquet")
+    if keys:
+        spark.catalog.recoverPartitions(name)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str, path: str,
                   keys: Sequence[str] = (), one_file_per_partition: bool = True,
                   max_records_per_file: int | None = None) -> DataFrame:
-    """Replace a table and its files entirely: drop the entry, rewrite ``path``."""
-    name = f"{database}.{table}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """Replace a table's content: write a new version below ``path``, then point the
+    table to it. Until all rows are written the table keeps its old version, and a
+    failed run leaves it readable. Old versions stay for the owner to expire."""
+    name, version = f"{database}.{table}", f"{path.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
     out = arrange(df, keys, one_file_per_partition)
-    _parquet_writer(out, "overwrite", keys, max_records_per_file).option("path", path).saveAsTable(name)
+    _parquet_writer(out, "error", keys, max_records_per_file).save(version)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    _define(spark, name, version, keys)
     return spark.table(name)
 
 

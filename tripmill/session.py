@@ -13,8 +13,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at storage every executor can reach. Only
-    when it is unset (a local test session) is a fresh local folder created and
-    registered as the checkpoint directory.
+    when it is unset in a local session is a fresh local folder created and registered as
+    the checkpoint directory; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -22,6 +22,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to storage that every executor can reach")
     local = tempfile.mkdtemp(prefix="tripmill-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

@@ -22,9 +22,25 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _read(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(*paths)
+def _read(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None,
+          source_month: bool = False) -> DataFrame:
+    """The files' rows under one schema. Files are read together with those that
+    store the same columns, then aligned, so a folder may span a schema change."""
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for path, stored in FS.file_schemas(spark, paths).items():
+        groups.setdefault(stored.json(), (stored, []))[1].append(path)
+    if schema is None:
+        schema = CAT.merge_schemas([stored for stored, _ in groups.values()])
+    out = None
+    for stored, members in groups.values():
+        rows = spark.read.schema(stored).parquet(*members)
+        target = schema
+        if source_month:
+            rows = rows.withColumn("source_month", F.regexp_extract(F.col("_metadata.file_name"), MONTHLY_NAME, 1))
+            target = T.StructType([*schema.fields, T.StructField("source_month", T.StringType())])
+        rows = align_to(rows, target)
+        out = rows if out is None else out.unionByName(rows)
+    return out if out is not None else spark.createDataFrame([], schema)
 
 
 def scan_parquet(spark: SparkSession, root: str, exclusions: Sequence[str] = FS.DEFAULT_EXCLUSIONS,
@@ -36,15 +52,14 @@ def scan_parquet(spark: SparkSession, root: str, exclusions: Sequence[str] = FS.
     skipped. Without a schema, the files' merged schema is used.
     """
     paths = FS.data_files(spark, root, exclusions, suffix=None)
-    if schema is None:
-        schema = CAT.merge_schemas(list(FS.file_schemas(spark, paths).values()))
     return _read(spark, paths, schema)
 
 
 def scan_months(spark: SparkSession, root: str, months: Sequence[str] = ("2024-01", "2024-02"),
                 schema: T.StructType | None = None) -> DataFrame:
     """Rows of the monthly files ``yellow_tripdata_YYYY-MM.parquet`` for the
-    requested months, plus ``source_month`` taken from the file name.
+    requested months, plus ``source_month`` taken from the file name. A month may
+    have several files, as in the subfolders of several feeds; all are read.
 
     Files are chosen by name, not by row content. A requested month with no
     file, or only an empty object, raises ``FileNotFoundError`` naming it.
@@ -55,13 +70,11 @@ def scan_months(spark: SparkSession, root: str, months: Sequence[str] = ("2024-0
                       & ~FS.excluded(F.col("rel_path"), FS.DEFAULT_EXCLUSIONS))
                .withColumn("month", F.regexp_extract("file_name", MONTHLY_NAME, 1))
                .where(F.col("month").isin(wanted)))
-    found = {r.month: r.path for r in listing.select("month", "path").collect()}
-    missing = [m for m in wanted if m not in found]
+    found = listing.select("month", "path").collect()
+    missing = sorted(set(wanted) - {r.month for r in found})
     if missing:
         raise FileNotFoundError(f"no monthly file for {', '.join(missing)} under {root}")
-    paths = [found[m] for m in wanted if found[m]]
-    df = _read(spark, paths, schema if schema is not None else S.RAW_SCHEMA)
-    return df.withColumn("source_month", F.regexp_extract(F.col("_metadata.file_name"), MONTHLY_NAME, 1))
+    return _read(spark, sorted(r.path for r in found), schema if schema is not None else S.RAW_SCHEMA, source_month=True)
 
 
 def scan_partitions(spark: SparkSession, table: str,

@@ -41,6 +41,7 @@ def raw_stream(spark: SparkSession, src: str, schema: T.StructType = S.RAW_SCHEM
     """The Parquet files landing under ``src``, oldest first, as a stream."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxFileAge", "36500d")  # a file may land long after it was written
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet")
             .parquet(src))

@@ -28,7 +28,7 @@ U = np.uint64
 STRETCH = 64  # longer runs without a space are cut into stretches of so many characters
 SPACE = 0x2581
 BASE = U(0x9E3779B97F4A7C15)
-BITS = 22
+BITS = 20
 
 
 class Lattice:
@@ -198,7 +198,7 @@ def _encode(path: str, sharpness: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = lattice(path, sharpness)
         for batch in batches:
-            for row, texts in slices(batch.column(1), 4 << 20):
+            for row, texts in slices(batch.column(1), 1 << 19):
                 texts = [t or "" for t in texts.to_pylist()]
                 keys = batch.column(2)[row:row + len(texts)].to_numpy(zero_copy_only=False)
                 ids, offsets = sample_pieces(model, texts, mix(keys.view(U) + U(seed)))

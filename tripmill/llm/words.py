@@ -91,7 +91,7 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def slices(texts: pa.Array, most: int = 8 << 20):
+def slices(texts: pa.Array, most: int = 4 << 20):
     """Parts of a column with about ``most`` bytes of text, or one row if it has more."""
     _, offsets = text_buffer(texts)
     row = 0

@@ -30,7 +30,7 @@ from tripmill.session import run_dir
 
 U = np.uint64
 CROWD = 16
-BLOCK = 512
+BLOCK = 1024
 FEATURES = "doc_id long, n_shingles long, node long, reserve int"
 
 

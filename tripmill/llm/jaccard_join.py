@@ -157,6 +157,15 @@ def _compare_blocks(min_percent: int):
         row = np.repeat(np.arange(len(rows)), np.concatenate(sizes))
         order = np.argsort(values, kind="stable")
         values, row = values[order], row[order]
+        # Only values that different nodes of both blocks hold can be common.
+        first = np.concatenate(([0], np.flatnonzero(values[1:] != values[:-1]) + 1))
+        node = np.concatenate((some.node, others.node))[row]
+        shared = (np.minimum.reduceat(row, first) < len(some)) & (np.maximum.reduceat(row, first) >= len(some)) \
+            & (np.minimum.reduceat(node, first) != np.maximum.reduceat(node, first))
+        if not shared.any():
+            return pd.DataFrame({"a": np.zeros(0, np.int64), "b": np.zeros(0, np.int64)})
+        kept = np.repeat(shared, np.diff(np.append(first, len(values))))
+        values, row = values[kept], row[kept]
         place = np.cumsum(np.concatenate(([0], values[1:] != values[:-1])))
         common, width = np.zeros((len(some), len(others)), np.float32), 4096
         for at in range(0, int(place[-1]) + 1, width):

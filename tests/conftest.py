@@ -10,7 +10,8 @@ import pytest
 
 from pyspark.sql import SparkSession
 
-TABLES = ["yellow_trips", "yellow_trips_2025", "trip_csv_lines", "trip_json_lines", "landed_files", "taxi_zones"]
+TABLES = ["yellow_trips", "yellow_trips_2025", "trip_csv_lines", "trip_json_lines", "landed_files", "taxi_zones",
+          "rideshare_trips"]
 
 
 def data_root() -> str:

@@ -8,6 +8,7 @@ import pytest
 from tripmill import jobs
 from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
+from tripmill.operators import feeds as FD
 from tripmill.operators import quality as Q
 from tripmill.plans import catalog as CAT
 from tripmill.plans import clean_job as J
@@ -45,6 +46,8 @@ CASES = {
     "week_over_week": A.WEEK_OVER_WEEK_SQL,
     "year_over_year": A.YEAR_OVER_YEAR_SQL,
     "top_routes_by_fare": A.TOP_ROUTES_BY_FARE_SQL,
+    "feed_outages": FD.FEED_OUTAGES_SQL,
+    "rideshare_vs_taxi": FD.RIDESHARE_VS_TAXI_SQL,
     "reconcile_counts": Q.RECONCILE_COUNTS_SQL,
     "reconcile_by_partition": Q.RECONCILE_BY_PARTITION_SQL,
     "scan_partitions": R.SCAN_PARTITIONS_SQL,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill import schema as S
 from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
+from tripmill.operators import feeds as FD
 from tripmill.operators import quality as Q
 from tripmill.plans import catalog as CAT
 from tripmill.plans import clean_job as J
@@ -172,6 +173,15 @@ def distinct_routes_by_month(spark: SparkSession, sf_dir: str) -> DataFrame:
     return A.distinct_routes_by_month(clean_trips(spark, sf_dir))
 
 
+def feed_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return FD.feed_outages([raw_trips(spark, sf_dir), read_table(spark, sf_dir, "yellow_trips_2025")])
+
+
+def rideshare_vs_taxi(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return FD.rideshare_vs_taxi([raw_trips(spark, sf_dir), read_table(spark, sf_dir, "yellow_trips_2025")],
+                                read_table(spark, sf_dir, "rideshare_trips"))
+
+
 # ------------------------------------------------------------- sources and catalog
 def infer_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     return CAT.schema_rows(spark, CAT.infer_schema(spark, table_path(sf_dir, "yellow_trips_2025")))
@@ -318,7 +328,9 @@ def json_to_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def backfill_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raw, table, _ = _clean_table(spark, sf_dir, "backfill_exports")
-    exports = [X.csv_rows(X.csv_records(csv_lines(spark, sf_dir))),
-               X.json_rows(X.json_objects(json_lines(spark, sf_dir)))]
+    raw, table, root = _clean_table(spark, sf_dir, "backfill_exports")
+    exports = [W.convert_export(spark, X.csv_records(csv_lines(spark, sf_dir)), X.csv_rows, X.csv_wrong_width,
+                                f"{root}/exports/csv"),
+               W.convert_export(spark, X.json_objects(json_lines(spark, sf_dir)), X.json_rows, X.json_malformed,
+                                f"{root}/exports/json")]
     return J.backfill_exports(spark, table, raw, exports)

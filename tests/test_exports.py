@@ -14,6 +14,7 @@ import pytest
 
 from tripmill import jobs
 from tripmill import schema as S
+from tripmill.operators import clean as C
 from tripmill.sources import exports as X
 from tests.conftest import norm_rows
 
@@ -101,7 +102,10 @@ def py_json(path):
             for n, k in zip(names, KINDS):
                 v = low.get(n)
                 text = None if v is None else (v if isinstance(v, str) else json.dumps(v))
-                p = py_value(text, k, ISO_TIME, JSON_NUM) if text is not None else None
+                number = DEC_TEXT if isinstance(v, str) else JSON_NUM
+                p = py_value(text, k, ISO_TIME, number) if text is not None else None
+                if k == "double" and isinstance(v, str) and p is not None and math.isnan(p):
+                    p = None
                 bad = bad or (text is not None and p is None)
                 vals.append(p)
             if bad:
@@ -175,6 +179,34 @@ def test_json_odd_lines(spark):
     assert problems == {(2, "bad_value"), (4, "malformed"), (5, "malformed")}
 
 
+def test_json_strings_hold_plain_decimals_only(spark):
+    lines = [
+        '{"vendorid": 1, "fare_amount": "1e3", "Extra": "NaN"}',
+        '{"vendorid": 2, "fare_amount": 1e3, "extra": 0.5}',
+        '{"vendorid": 3, "fare_amount": "12.5", "trip_notes": "\\"fare_amount\\": \\"1\\""}',
+        '{"vendorid": 4}{"vendorid": 5}',
+    ]
+    df = spark.createDataFrame([("f.jsonl", i + 1, t) for i, t in enumerate(lines)],
+                               "file_path string, line_number bigint, line string")
+    objects = X.json_objects(df)
+    rows = X.json_rows(objects).orderBy("vendorid").collect()
+    assert [(r.vendorid, r.fare_amount, r.extra) for r in rows] == [(1, None, None), (2, 1000.0, 0.5), (3, 12.5, None)]
+    assert {(r.line_number, r.problem) for r in X.json_problems(objects).collect()} == {(1, "bad_value"), (4, "malformed")}
+
+
+def test_backfill_keeps_every_source_and_unloadable_lines(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "run_dir", lambda _, name: f"{tmp_path}/{name}")
+    got = jobs.backfill_exports(spark, small_dir)
+    exports = X.csv_rows(X.csv_records(jobs.csv_lines(spark, small_dir))).unionByName(
+        X.json_rows(X.json_objects(jobs.json_lines(spark, small_dir))))
+    want = C.clean_rows(jobs.raw_trips(spark, small_dir).unionByName(exports)).select(*S.CLEAN_COLUMNS)
+    assert norm_rows(got.select(*S.CLEAN_COLUMNS).collect()) == norm_rows(want.collect())
+    held = {kind: spark.read.parquet(f"{tmp_path}/backfill_exports/exports/{kind}/quarantine").count()
+            for kind in ("csv", "json")}
+    assert held == {"csv": jobs.csv_bad_lines(spark, small_dir).where("problem = 'field_count'").count(),
+                    "json": jobs.json_bad_lines(spark, small_dir).where("problem = 'malformed'").count()}
+
+
 def test_infer_csv_schema(spark, sf_dir):
     got = {r.column_name: r.data_type for r in jobs.infer_csv_schema(spark, sf_dir).collect()}
     assert list(got) == S.TRIP_COLUMNS

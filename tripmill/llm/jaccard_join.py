@@ -227,7 +227,8 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
     exposed = meetings.filter("crowded").join(nodes.filter("left < 1").select(F.col("node").alias("b"), "reserve"), "b")
     without = F.sum("count").over(Window.partitionBy("b").orderBy("count", "a"))
     exposed = store(exposed.withColumn("without", without).filter("without >= reserve").select("a", "b"), f"{folder}/exposed")
-    families = meetings.filter("crowded").select("a", "b").join(exposed.select("a").distinct(), "a", "left_semi")
+    families = store(meetings.filter("crowded").select("a", "b").join(exposed.select("a").distinct(), "a", "left_semi"),
+                     f"{folder}/families")
     pairs = store(pairs.unionByName(exposed).filter("a != b").distinct(), f"{folder}/pairs")
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(families.select("b")).distinct().join(nodes, "node").select("node", "doc_id", "n")

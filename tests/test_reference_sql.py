@@ -12,6 +12,7 @@ from tripmill.operators import feeds as FD
 from tripmill.operators import quality as Q
 from tripmill.plans import catalog as CAT
 from tripmill.plans import clean_job as J
+from tripmill.plans import maintain as M
 from tripmill.sources import raw as R
 from tests.conftest import assert_same_rows, duck
 
@@ -48,6 +49,7 @@ CASES = {
     "top_routes_by_fare": A.TOP_ROUTES_BY_FARE_SQL,
     "feed_outages": FD.FEED_OUTAGES_SQL,
     "rideshare_vs_taxi": FD.RIDESHARE_VS_TAXI_SQL,
+    "publish_checked_files": M.PUBLISH_CHECKED_FILES_SQL,
     "reconcile_counts": Q.RECONCILE_COUNTS_SQL,
     "reconcile_by_partition": Q.RECONCILE_BY_PARTITION_SQL,
     "scan_partitions": R.SCAN_PARTITIONS_SQL,

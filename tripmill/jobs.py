@@ -15,6 +15,7 @@ from tripmill.operators import feeds as FD
 from tripmill.operators import quality as Q
 from tripmill.plans import catalog as CAT
 from tripmill.plans import clean_job as J
+from tripmill.plans import maintain as M
 from tripmill.plans import write as W
 from tripmill.session import run_dir, table_path
 from tripmill.sources import exports as X
@@ -231,6 +232,12 @@ def clean_all_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
     return J.raw_to_clean(spark, both, f"{root}/clean/{J.CLEAN_TABLE}_all", table=f"{J.CLEAN_TABLE}_all")
 
 
+def publish_checked_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    both = R.union_drifted_batches([raw_trips(spark, sf_dir), read_table(spark, sf_dir, "yellow_trips_2025")])
+    return M.publish_checked_files(spark, read_table(spark, sf_dir, "landed_files"), both,
+                                   run_dir(spark, "publish_checked_files"))
+
+
 def rejected_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw, _, root = _clean_table(spark, sf_dir, "rejected_trips")
     return J.write_rejects(spark, raw, f"{root}/clean/rejected_yellow_tripdata")

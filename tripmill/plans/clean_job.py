@@ -71,8 +71,23 @@ def write_rejects(spark: SparkSession, raw: DataFrame, path: str, database: str
     return W.replace_table(spark, rejects, database, table, path, ())
 
 
-def _overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str,
-                          months: Sequence[tuple[int, int]] | None, one_file_per_partition: bool = True) -> None:
+def insert_partitions(spark: SparkSession, rows: DataFrame, table: str, max_records_per_file: int = 0) -> None:
+    """Replace the partitions that ``rows`` touch and leave the others alone. Old files
+    go when all new ones are written; ``rows`` may come from the table itself."""
+    settings = {"spark.sql.sources.partitionOverwriteMode": "dynamic",
+                "spark.sql.files.maxRecordsPerFile": str(max_records_per_file)}
+    previous = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows.write.insertInto(table, overwrite=True)
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+
+
+def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str,
+                         months: Sequence[tuple[int, int]] | None, one_file_per_partition: bool = True) -> None:
     """Replace exactly the partitions in ``months`` (or those ``rows`` touch).
 
     Partitions with new rows are replaced by one dynamic-overwrite insert; the
@@ -82,12 +97,7 @@ def _overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str,
     cols = spark.table(table).columns
     seen = Observation("written_partitions")
     observed = rows.select(*cols).observe(seen, F.collect_set(F.struct(*S.PARTITION_KEYS)).alias("keys"))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        W.arrange(observed, S.PARTITION_KEYS, one_file_per_partition).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    insert_partitions(spark, W.arrange(observed, S.PARTITION_KEYS, one_file_per_partition), table)
     written = {(r["pickup_year"], r["pickup_month"]) for r in (seen.get.get("keys") or [])}
     no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                         for f in spark.table(table).schema.fields if f.name not in S.PARTITION_KEYS)
@@ -109,7 +119,7 @@ def replay_months(spark: SparkSession, raw: DataFrame, table: str,
     cond = F.lit(False)
     for y, m in months:
         cond = cond | ((F.col("pickup_year") == y) & (F.col("pickup_month") == m))
-    _overwrite_partitions(spark, rules(raw).where(cond), table, months, one_file_per_partition)
+    overwrite_partitions(spark, rules(raw).where(cond), table, months, one_file_per_partition)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -128,7 +138,7 @@ def backfill_exports(spark: SparkSession, table: str, raw: DataFrame, exports: S
     touched = rules(export_rows).select(*S.PARTITION_KEYS).distinct()
     everything = raw.unionByName(export_rows)
     rebuilt = rules(everything).join(touched, S.PARTITION_KEYS, "left_semi")
-    _overwrite_partitions(spark, rebuilt, table, None, one_file_per_partition)
+    overwrite_partitions(spark, rebuilt, table, None, one_file_per_partition)
     spark.catalog.refreshTable(table)
     return spark.table(table)
 

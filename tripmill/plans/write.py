@@ -14,8 +14,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmill import schema as S
+from tripmill.plans import catalog as CAT
 
 
 def repartition_by(df: DataFrame, keys: Sequence[str] = S.PARTITION_KEYS) -> DataFrame:
@@ -76,7 +78,12 @@ def write_balanced(df: DataFrame, path: str, keys: Sequence[str] = S.PARTITION_K
 
 def folder_report(spark: SparkSession, path: str, keys: Sequence[str] = S.PARTITION_KEYS) -> DataFrame:
     """Per partition folder: data files, rows, and the rows of the largest file."""
-    per_file = (spark.read.parquet(path)
+    return file_report(spark.read.parquet(path), keys)
+
+
+def file_report(stored: DataFrame, keys: Sequence[str] = S.PARTITION_KEYS) -> DataFrame:
+    """``folder_report`` of a table or folder that has been opened already."""
+    per_file = (stored
                 .select(*keys, F.col("_metadata.file_path").alias("_file"))
                 .groupBy(*keys, "_file").agg(F.count(F.lit(1)).alias("_rows")))
     return per_file.groupBy(*keys).agg(
@@ -103,7 +110,7 @@ def write_table(spark: SparkSession, df: DataFrame, database: str, table: str, p
     if not table_exists(spark, name):
         # Files may be there already, from a session whose catalog is gone.
         _parquet_writer(out, mode, keys, max_records_per_file).save(path)
-        _define(spark, name, path, keys)
+        _define(spark, name, path, df.schema, keys)
     else:
         cols = spark.table(name).columns
         writer = out.select(*cols).write
@@ -113,10 +120,12 @@ def write_table(spark: SparkSession, df: DataFrame, database: str, table: str, p
     return spark.table(name)
 
 
-def _define(spark: SparkSession, name: str, path: str, keys: Sequence[str]) -> None:
-    spark.catalog.createTable(name, path, source="parquet")
-    if keys:
+def _define(spark: SparkSession, name: str, path: str, schema: T.StructType, keys: Sequence[str]) -> None:
+    if keys:  # with a stated schema, as a write without rows leaves no partition to read it from
+        CAT.register_partitioned(spark, name, path, schema, keys)
         spark.catalog.recoverPartitions(name)
+    else:
+        spark.catalog.createTable(name, path, source="parquet")
 
 
 def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str, path: str,
@@ -129,7 +138,7 @@ def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,
     out = arrange(df, keys, one_file_per_partition)
     _parquet_writer(out, "error", keys, max_records_per_file).save(version)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    _define(spark, name, version, keys)
+    _define(spark, name, version, df.schema, keys)
     return spark.table(name)
 
 

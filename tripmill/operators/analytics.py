@@ -130,8 +130,12 @@ def week_over_week(clean: DataFrame) -> DataFrame:
     The earlier day is found by calendar arithmetic, not by row position, so a
     missing day gives NULL instead of shifting the comparison.
     """
-    return against_earlier(daily_trip_volume(clean), ["pickup_date"],
-                           {"pickup_date": F.date_add("pickup_date", 7)})
+    return weekly_change(daily_trip_volume(clean))
+
+
+def weekly_change(days: DataFrame) -> DataFrame:
+    """``week_over_week`` from the trips per day."""
+    return against_earlier(days, ["pickup_date"], {"pickup_date": F.date_add("pickup_date", 7)})
 
 
 def monthly_volume(clean: DataFrame) -> DataFrame:
@@ -140,8 +144,12 @@ def monthly_volume(clean: DataFrame) -> DataFrame:
 
 def year_over_year(clean: DataFrame) -> DataFrame:
     """Each month's trips against the same month one year earlier."""
-    return against_earlier(monthly_volume(clean), KEYS,
-                           {"pickup_year": (F.col("pickup_year") + 1).cast("int")})
+    return yearly_change(monthly_volume(clean))
+
+
+def yearly_change(months: DataFrame) -> DataFrame:
+    """``year_over_year`` from the trips per month."""
+    return against_earlier(months, KEYS, {"pickup_year": (F.col("pickup_year") + 1).cast("int")})
 
 
 def top_routes_by_fare(clean: DataFrame, k: int = 10, min_trips: int = 1) -> DataFrame:

@@ -8,6 +8,7 @@ shuffle is the hash exchange on the partition keys before the write.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
 from tripmill.plans import catalog as CAT
 from tripmill.plans import write as W
+from tripmill.sources import files as FS
 from tripmill.sources import raw as R
 
 RAW_DB, CLEAN_DB, ANALYTICS_DB = "taxi_raw", "taxi_clean", "taxi_analytics"
@@ -143,37 +145,49 @@ def backfill_exports(spark: SparkSession, table: str, raw: DataFrame, exports: S
     return spark.table(table)
 
 
+METRICS: dict[str, Rules] = {
+    "top_zones_by_revenue": A.top_zones_by_revenue,
+    "tip_patterns": A.tip_patterns,
+    "daily_trip_volume": A.daily_trip_volume,
+    "week_over_week": A.week_over_week,
+    "top_routes_by_fare": A.top_routes_by_fare,
+    "year_over_year": A.year_over_year,
+}
+CLEANED_FILES = "cleaned_files"
+
+
 def raw_to_analytics(spark: SparkSession, raw_folder: str, root: str) -> DataFrame:
     """The whole flow: databases, raw table over the files in place, the clean
     table, and every metric table under ``<root>/analytics/<metric>/``.
 
     Returns (table_name, row_count) for the clean table and each metric, counted
-    by reading each table back by name. A rerun replaces every table.
+    by reading each table back by name. A rerun replaces every table. The files
+    that went in are recorded last, for later updates.
     """
     CAT.create_database(spark, RAW_DB, "Raw trip files, registered in place")
     CAT.create_database(spark, CLEAN_DB, "Cleaned trips, partitioned by pickup year and month")
     CAT.create_database(spark, ANALYTICS_DB, "Aggregate tables, one per metric")
+    files = FS.data_files(spark, raw_folder)
     raw_name = CAT.register_table(spark, raw_folder, RAW_DB, "raw_")
-    raw_to_clean(spark, spark.table(raw_name), f"{root.rstrip('/')}/clean/{CLEAN_TABLE}")
-    clean = spark.table(f"{CLEAN_DB}.{CLEAN_TABLE}")
-    metrics = {
-        "top_zones_by_revenue": A.top_zones_by_revenue(clean),
-        "tip_patterns": A.tip_patterns(clean),
-        "daily_trip_volume": A.daily_trip_volume(clean),
-        "week_over_week": A.week_over_week(clean),
-        "top_routes_by_fare": A.top_routes_by_fare(clean),
-        "year_over_year": A.year_over_year(clean),
-    }
-    for metric, df in metrics.items():
-        W.materialize_metric(spark, df, metric, root, ANALYTICS_DB)
-    counts = [spark.table(f"{CLEAN_DB}.{CLEAN_TABLE}").agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(CLEAN_TABLE).alias("table_name"), "row_count")]
-    counts += [spark.table(f"{ANALYTICS_DB}.{m}").agg(F.count(F.lit(1)).alias("row_count"))
-               .select(F.lit(m).alias("table_name"), "row_count") for m in metrics]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    clean = raw_to_clean(spark, spark.table(raw_name), f"{root.rstrip('/')}/clean/{CLEAN_TABLE}")
+    for metric, compute in METRICS.items():
+        W.materialize_metric(spark, compute(clean), metric, root, ANALYTICS_DB)
+    record_files(spark, files, root)
+    return table_counts(spark)
+
+
+def record_files(spark: SparkSession, files: Sequence[str], root: str) -> None:
+    """Store the paths of all raw files that the clean table and the metrics hold."""
+    W.replace_table(spark, spark.createDataFrame([(f,) for f in files], "path string"), CLEAN_DB, CLEANED_FILES,
+                    f"{root.rstrip('/')}/clean/{CLEANED_FILES}")
+
+
+def table_counts(spark: SparkSession) -> DataFrame:
+    """Rows of the clean table and of each metric table: (table_name, row_count)."""
+    tables = {CLEAN_TABLE: CLEAN_DB} | dict.fromkeys(METRICS, ANALYTICS_DB)
+    counts = [spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count") for name, database in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -1,5 +1,5 @@
-"""Jobs that keep the clean table right as files arrive: hold back bad files,
-replace corrected ones, and merge small data files."""
+"""Jobs that keep the tables right as files arrive: follow the raw folder, hold back
+bad files, replace corrected ones, update the metrics, and merge small data files."""
 
 from __future__ import annotations
 
@@ -7,11 +7,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmill import schema as S
+from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
+from tripmill.plans import catalog as CAT
 from tripmill.plans import clean_job as J
 from tripmill.plans import write as W
+from tripmill.sources import files as FS
 from tripmill.sources import raw as R
 
 KEYS = S.PARTITION_KEYS
@@ -61,14 +65,85 @@ def replace_files(spark: SparkSession, table: str, raw: DataFrame, files: DataFr
 
     Only months that hold old rows of these files or receive new ones are rewritten;
     other files' rows there stay, and a month left without rows ends empty."""
+    _replace_files(spark, table, raw.join(files, S.SOURCE_FILE, "left_semi"), files)
+    return spark.table(table)
+
+
+def _replace_files(spark: SparkSession, table: str, raw: DataFrame, files: DataFrame) -> list[tuple[int, int]]:
+    """Put the clean rows of ``raw`` in place of those of ``files``; returns the months rewritten."""
     stored = spark.table(table)
-    new = J.default_rules(raw.join(files, S.SOURCE_FILE, "left_semi")).select(*stored.columns)
+    new = J.default_rules(raw).select(*stored.columns)
     old = stored.join(files, S.SOURCE_FILE, "left_semi")
     months = [tuple(r) for r in old.select(*KEYS).union(new.select(*KEYS)).distinct().collect()]
     others = stored.where(_in_months(months)).join(files, S.SOURCE_FILE, "left_anti").select(*stored.columns)
     J.overwrite_partitions(spark, others.unionByName(new), table, months)
     spark.catalog.refreshTable(table)
-    return spark.table(table)
+    return months
+
+
+def update_analytics(spark: SparkSession, raw_folder: str, root: str) -> DataFrame:
+    """Bring the clean table and the metric tables that ``raw_to_analytics`` built under
+    ``root`` up to date with the raw files that landed since.
+
+    Only new files are cleaned, and only months that receive rows are rewritten. Metrics
+    by day or month are computed anew for those months; comparisons of periods come from
+    the daily counts. Tipping patterns and top routes average over all trips, so they read
+    their columns of the whole clean table. New files are recorded last: a run that failed
+    is made good by the next one, and a run without new files changes nothing. Columns that
+    the clean table lacks are left out. Returns (table_name, rows_before, rows_after)."""
+    before = {r.table_name: r.row_count for r in J.table_counts(spark).collect()}
+    known = {r.path for r in spark.table(f"{J.CLEAN_DB}.{J.CLEANED_FILES}").collect()}  # one row per file
+    landed = FS.data_files(spark, raw_folder)
+    new = [f for f in landed if f not in known]
+    if new:
+        clean = f"{J.CLEAN_DB}.{J.CLEAN_TABLE}"
+        columns = [f for f in spark.table(clean).schema.fields if f.name not in (S.DURATION, *KEYS)]
+        raw = R.read_files(spark, new, T.StructType(columns))
+        months = _replace_files(spark, clean, raw, raw.select(S.SOURCE_FILE).distinct())
+        if months:
+            _update_metrics(spark, spark.table(clean), months, root)
+        J.record_files(spark, sorted(known.union(new)), root)
+    after = {r.table_name: r.row_count for r in J.table_counts(spark).collect()}
+    return spark.createDataFrame([(t, n, after[t]) for t, n in before.items()],
+                                 "table_name string, rows_before long, rows_after long")
+
+
+def _update_metrics(spark: SparkSession, clean: DataFrame, months: list[tuple[int, int]], root: str) -> None:
+    save = lambda metric, df: W.materialize_metric(spark, df, metric, root, J.ANALYTICS_DB)
+    stored = lambda metric: spark.table(f"{J.ANALYTICS_DB}.{metric}")
+    day = F.col("pickup_date")
+    by_day = lambda days: days.withColumns({"pickup_year": F.year(day), "pickup_month": F.month(day)})
+    changed = clean.where(_in_months(months))
+
+    zones = stored("top_zones_by_revenue").where(~_in_months(months))
+    save("top_zones_by_revenue", zones.unionByName(J.METRICS["top_zones_by_revenue"](changed)))
+    days = by_day(stored("daily_trip_volume")).where(~_in_months(months)).drop(*KEYS)
+    days = save("daily_trip_volume", days.unionByName(J.METRICS["daily_trip_volume"](changed)))
+    save("week_over_week", A.weekly_change(days))
+    save("year_over_year", A.yearly_change(by_day(days).groupBy(*KEYS).agg(F.sum("trip_count").alias("trip_count"))))
+    for metric in ("tip_patterns", "top_routes_by_fare"):
+        save(metric, J.METRICS[metric](clean))
+
+
+def rows_by_file(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """The rows that a table gives for each raw file now, stored at ``path``."""
+    spark.table(table).groupBy(S.SOURCE_FILE).agg(F.count(F.lit(1)).alias("row_count")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def follow_raw_folder(spark: SparkSession, table: str, earlier: DataFrame) -> DataFrame:
+    """Bring a table registered over a raw folder up to date with the files that landed
+    below it since, new columns and wider types included. The files stay as they are.
+
+    Returns (source_file, rows_before, rows_after): the rows that the table gave for each
+    file when ``earlier`` was taken by ``rows_by_file``, and those it gives now."""
+    CAT.refresh_table(spark, table)
+    none = F.lit(0).cast("long")
+    before = earlier.select(S.SOURCE_FILE, F.col("row_count").alias("rows_before"), none.alias("rows_after"))
+    after = spark.table(table).groupBy(S.SOURCE_FILE).agg(F.count(F.lit(1)).alias("rows_after")) \
+        .select(S.SOURCE_FILE, none.alias("rows_before"), "rows_after")
+    return before.unionByName(after).groupBy(S.SOURCE_FILE) \
+        .agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
 
 
 def compact_table(spark: SparkSession, table: str, max_records: int = 1_000_000) -> DataFrame:
@@ -95,7 +170,13 @@ def compact_table(spark: SparkSession, table: str, max_records: int = 1_000_000)
 
 
 # ---------------------------------------------------------------- reference SQL
-# DuckDB statement over the landed tables that states the report of checked files.
+# DuckDB statements over the landed tables: rows per file once the newer files have
+# landed beside the older ones, and the report of checked files.
+FOLLOW_RAW_FOLDER_SQL = """
+SELECT source_file, CAST(sum(old) AS BIGINT) AS rows_before, count(*) AS rows_after
+FROM (SELECT source_file, 1 AS old FROM yellow_trips UNION ALL SELECT source_file, 0 FROM yellow_trips_2025)
+GROUP BY source_file
+"""
 PUBLISH_CHECKED_FILES_SQL = f"""
 WITH files AS (SELECT DISTINCT file_path FROM landed_files
                WHERE regexp_matches(file_path, '(^|/)yellow_tripdata_\\d{{4}}-\\d{{2}}\\.parquet$')),

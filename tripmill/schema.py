@@ -37,6 +37,11 @@ TRIP_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in TRIP_FIELDS])
 RAW_SCHEMA = T.StructType(list(TRIP_SCHEMA.fields) + [T.StructField(SOURCE_FILE, T.StringType(), True)])
 RAW_COLUMNS = RAW_SCHEMA.fieldNames()
 
+# The schema since 2025: three columns widened, one added.
+_WIDENED = {"vendorid": T.LongType(), "passenger_count": T.DoubleType(), "ratecodeid": T.DoubleType()}
+MERGED_SCHEMA = T.StructType([T.StructField(f.name, _WIDENED.get(f.name, f.dataType)) for f in RAW_SCHEMA.fields]
+                             + [T.StructField("cbd_congestion_fee", T.DoubleType())])
+
 PARTITION_KEYS = ["pickup_year", "pickup_month"]
 DURATION = "trip_duration_minutes"
 # Column order of the clean table as stored: data columns, then partition keys.

@@ -22,8 +22,8 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def _read(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None,
-          source_month: bool = False) -> DataFrame:
+def read_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None,
+               source_month: bool = False) -> DataFrame:
     """The files' rows under one schema. Files are read together with those that
     store the same columns, then aligned, so a folder may span a schema change."""
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
@@ -52,7 +52,7 @@ def scan_parquet(spark: SparkSession, root: str, exclusions: Sequence[str] = FS.
     skipped. Without a schema, the files' merged schema is used.
     """
     paths = FS.data_files(spark, root, exclusions, suffix=None)
-    return _read(spark, paths, schema)
+    return read_files(spark, paths, schema)
 
 
 def scan_months(spark: SparkSession, root: str, months: Sequence[str] = ("2024-01", "2024-02"),
@@ -74,7 +74,7 @@ def scan_months(spark: SparkSession, root: str, months: Sequence[str] = ("2024-0
     missing = sorted(set(wanted) - {r.month for r in found})
     if missing:
         raise FileNotFoundError(f"no monthly file for {', '.join(missing)} under {root}")
-    return _read(spark, sorted(r.path for r in found), schema if schema is not None else S.RAW_SCHEMA, source_month=True)
+    return read_files(spark, sorted(r.path for r in found), schema if schema is not None else S.RAW_SCHEMA, source_month=True)
 
 
 def scan_partitions(spark: SparkSession, table: str,

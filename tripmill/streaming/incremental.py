@@ -12,6 +12,7 @@ Outputs:
 
 - ``clean_incremental`` appends cleaned rows through the file sink, whose
   commit log makes each micro-batch's files visible exactly once.
+- ``clean_across_schemas`` does the same for files whose schemas differ.
 - ``stream_daily_volume`` and ``stream_violation_counts`` keep a running
   aggregate in the state store (no watermark, so late rows always update their
   own group) and replace a small result table after every micro-batch.
@@ -31,6 +32,7 @@ from tripmill import schema as S
 from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
 from tripmill.operators import quality as Q
+from tripmill.sources import raw as R
 
 # Files per micro-batch: bounds the work of each batch when many files arrive.
 FILES_PER_BATCH = 8
@@ -39,12 +41,15 @@ FILES_PER_BATCH = 8
 def raw_stream(spark: SparkSession, src: str, schema: T.StructType = S.RAW_SCHEMA,
                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files landing under ``src``, oldest first, as a stream."""
-    return (spark.readStream.schema(schema)
+    return _file_source(spark, files_per_batch).schema(schema).parquet(src)
+
+
+def _file_source(spark: SparkSession, files_per_batch: int):
+    return (spark.readStream
             .option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d")  # a file may land long after it was written
             .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet")
-            .parquet(src))
+            .option("pathGlobFilter", "*.parquet"))
 
 
 def _run(writer) -> None:
@@ -54,6 +59,10 @@ def _run(writer) -> None:
         raise query.exception()
 
 
+def _clean_columns(schema: T.StructType) -> list[str]:
+    return [*schema.fieldNames(), S.DURATION, *S.PARTITION_KEYS]
+
+
 def clean_incremental(spark: SparkSession, src: str, dst: str, checkpoint: str,
                       schema: T.StructType = S.RAW_SCHEMA) -> DataFrame:
     """Clean every raw file not yet processed and append it to ``dst``.
@@ -61,9 +70,7 @@ def clean_incremental(spark: SparkSession, src: str, dst: str, checkpoint: str,
     ``dst`` is partitioned by pickup year and month and holds the same columns
     as the batch cleaning job. Returns ``dst`` read back.
     """
-    clean = C.clean_rows(raw_stream(spark, src, schema))
-    tail = [S.DURATION] + S.PARTITION_KEYS
-    clean = clean.select(*[c for c in clean.columns if c not in tail], *tail)
+    clean = C.clean_rows(raw_stream(spark, src, schema)).select(*_clean_columns(schema))
     _run(clean.writeStream.format("parquet").outputMode("append")
          .partitionBy(*S.PARTITION_KEYS)
          .option("checkpointLocation", checkpoint)
@@ -72,6 +79,30 @@ def clean_incremental(spark: SparkSession, src: str, dst: str, checkpoint: str,
     return spark.read.parquet(dst)
 
 
+def clean_across_schemas(spark: SparkSession, src: str, dst: str, checkpoint: str,
+                         schema: T.StructType = S.MERGED_SCHEMA) -> DataFrame:
+    """Clean every raw file not yet processed, whatever columns and types it stores.
+
+    The stream carries file paths only. Each micro-batch opens its few files by their
+    own schema, aligns them to ``schema`` (absent columns are NULL, others are left out)
+    and writes its own folder, which a replay after a failure replaces. ``dst`` is
+    partitioned by batch, pickup year and month. Returns its rows without the batch.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        paths = [r.path for r in batch.collect()]  # at most FILES_PER_BATCH
+        clean = C.clean_rows(R.read_files(batch.sparkSession, paths, schema)).select(*_clean_columns(schema))
+        clean.write.mode("overwrite").partitionBy(*S.PARTITION_KEYS).parquet(f"{dst}/batch_id={batch_id}")
+
+    files = _file_source(spark, FILES_PER_BATCH).format("binaryFile") \
+        .schema("path string, modificationTime timestamp, length long, content binary").load(src)
+    _run(files.where("length > 0").select("path").writeStream
+         .option("checkpointLocation", checkpoint)
+         .foreachBatch(write))
+    stored = T.StructType([*schema.fields, T.StructField(S.DURATION, T.DoubleType())]
+                          + [T.StructField(k, T.IntegerType()) for k in S.PARTITION_KEYS])
+    return spark.read.schema(stored).parquet(dst).select(*_clean_columns(schema))
+
+
 def _replace_each_batch(result: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)

@@ -6,11 +6,11 @@ import re
 from tripmill.llm.jaccard_join import near_duplicates
 
 
-def brute_force(rows):
+def brute_force(rows, size=5):
     sets = []
     for doc_id, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+        sets.append({tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     label = [r[0] for r in rows]
     changed = True
     while changed:
@@ -23,9 +23,9 @@ def brute_force(rows):
     return sorted((r[0], len(s), c) for r, s, c in zip(rows, sets, label))
 
 
-def run(spark, rows):
+def run(spark, rows, size=5):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    return sorted(tuple(r) for r in near_duplicates(docs).collect())
+    return sorted(tuple(r) for r in near_duplicates(docs, size).collect())
 
 
 def edited(rng, words, edits):
@@ -58,6 +58,25 @@ def test_matches_brute_force(spark):
     assert run(spark, rows) == brute_force(rows)
 
 
+def test_links_between_families_with_different_leaders(spark):
+    # Invented words, chosen so that the third and fourth text lead the signatures that the
+    # first two share. Each of the first two is similar to one leader, and to the other.
+    common = [f"c1261n{i}" for i in range(11)]
+    one, two = [*common, "a1261"], [*common, "b1261"]
+    texts = [one, two, [w for w in one if w != common[1]] + ["y1703"], [w for w in two if w != common[0]] + ["y2693"]]
+    rng = random.Random(1)
+    texts += [[w, *(f"f1261x{rng.randrange(10**6)}" for _ in range(11))] for w in common for _ in range(40)]
+    # Short texts that drift away from their first one, a word at a time.
+    for family in range(3):
+        drifting = [[f"d{family}n{i}" for i in range(12)]]
+        for _ in range(80):
+            drifting.append(list(rng.choice(drifting[-30:])))
+            drifting[-1][rng.randrange(12)] = f"d{family}n{rng.randrange(24)}"
+        texts += drifting
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    assert run(spark, rows, 1) == brute_force(rows, 1)
+
+
 def test_repeated_rows_and_no_rows(spark):
     rows = [(4, "a b c d e f g"), (4, "a b c d e f g"), (2, "A b c d e f g"), (9, "other")]
     assert run(spark, rows) == [(2, 3, 2), (4, 3, 2), (4, 3, 2), (9, 1, 9)]

@@ -9,8 +9,8 @@ find every pair of them, and exact intersection then decides.
 Frequent passages give some signatures to very many texts. Such crowded signatures
 are set aside: a set whose reserve covers its crowded ones is still found through
 the others. Only sets that are crowded nearly everywhere, as in large families of
-near copies, are compared within their family: first with its leader, and, where
-that gives no link, with the other members in blocks of bounded size.
+near copies, are compared within their family: first with its leader, and then, in
+blocks of bounded size, with the members that the links so far may leave apart.
 """
 
 from __future__ import annotations
@@ -198,7 +198,8 @@ def _stars(similar: np.ndarray, some: np.ndarray, others: np.ndarray) -> pd.Data
 
 
 def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tuple[DataFrame, DataFrame, str]:
-    """All links between the distinct shingle sets of ``docs (doc_id, text)``.
+    """Links that connect all similar shingle sets of ``docs (doc_id, text)``, directly
+    or through others.
 
     Returns the documents as ``(doc_id, n_shingles, node)``, the links as
     ``(a, b)`` over nodes, and the folder that holds them. A node stands for one
@@ -242,12 +243,16 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
                   f"{folder}/links")
     # A leader's links connect most of its family. What they can't decide is compared:
     # exposed nodes without such a link with all members, the others with those members
-    # that are not exposed themselves.
+    # that do without this leader, unless other links already connect them with it.
     strays = exposed.join(links, ["a", "b"], "left_anti")
-    covered = families.join(nodes.filter("left >= 1").select(F.col("node").alias("b")), "b", "left_semi").select("a", "b")
+    joined = components(links, f"{folder}/joined")
+    of = lambda c: joined.select(F.col("node").alias(c), F.col("label").alias(f"{c}_label"))
+    apart = families.join(exposed, ["a", "b"], "left_anti").join(of("a"), "a").join(of("b"), "b", "left") \
+        .filter(~F.col("a_label").eqNullSafe(F.col("b_label"))).select("a", "b")
     more = _between(strays, families, sets, min_percent) \
-        .unionByName(_between(exposed.join(links, ["a", "b"], "left_semi"), covered, sets, min_percent))
+        .unionByName(_between(exposed.join(links, ["a", "b"], "left_semi"), apart, sets, min_percent))
     more = store(more.distinct(), f"{folder}/family-links")
+    links = joined.filter("node != label").select(F.col("label").alias("a"), F.col("node").alias("b"))
     return features.select("doc_id", "n_shingles", "node"), links.unionByName(more), folder
 
 

@@ -14,11 +14,6 @@ from tripmill.llm.queries import documents, language_model, tokenizer_file
 from tripmill.session import run_dir, table_path
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose id, null included, is in ``kept (kept_id)``."""
-    return docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in which no language can be recognised: null, empty, or no letter."""
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
@@ -28,15 +23,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group."""
-    groups = jaccard_join.near_duplicates(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return _only(docs, first)
+    return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.contamination(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return _only(docs, found.filter("not contaminated").select(F.col("doc_id").alias("kept_id")))
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

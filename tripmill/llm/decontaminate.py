@@ -29,6 +29,10 @@ def _shingles(words: Column, size: int) -> Column:
     return F.transform(places, lambda i: F.xxhash64(F.lit(size), *[F.get(words, i + k) for k in range(size)]))
 
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Find every occurrence of every benchmark window in the documents.
 
@@ -54,7 +58,7 @@ def contaminated_spans(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
     windows = store(windows.select("window", "size", "item_ids", pieces.alias("shingles")), f"{folder}/windows")
     sizes = [r[0] for r in windows.select(F.least("size", F.lit(SHINGLE))).distinct().collect()]  # SHINGLE rows at most
 
-    key = F.xxhash64("doc_id", "text")
+    key = _key()
     known = windows.select(F.explode("shingles").alias("shingle")).distinct()
     texts = docs.select("doc_id", key.alias("key"), words(F.col("text")).alias("words"))
     counted = store(texts.select("doc_id", "key", F.size("words").cast("long").alias("n_words")), f"{folder}/documents")
@@ -100,3 +104,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.size(F.coalesce("items", F.array().cast("array<string>"))).cast("long").alias("n_items"),
         F.sha2(F.coalesce(F.array_join("items", ","), F.lit("")), 256).alias("items_sha256"),
         F.coalesce(F.col("n_hit") > 0, F.lit(False)).alias("contaminated"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text holds no window of the benchmark."""
+    _, spans = contaminated_spans(docs, benchmark)
+    return docs.join(spans.select(F.col("key").alias("_key")).distinct(), _key() == F.col("_key"), "left_anti")

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -31,7 +31,7 @@ from tripmill.session import run_dir
 U = np.uint64
 CROWD = 16
 BLOCK = 1024
-FEATURES = "doc_id long, n_shingles long, node long, reserve int"
+FEATURES = "doc_id long, n_shingles long, node long, reserve int, key long"
 
 
 def signatures(shingles: np.ndarray, min_percent: int) -> tuple[np.ndarray, int]:
@@ -70,8 +70,8 @@ def _features(size: int, min_percent: int):
                     for s in shingle_sets(batch.column(1), size)]
             counts, nodes, reserves = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(reserves, pa.int32())],
-                ["doc_id", "n_shingles", "node", "reserve"])
+                [batch.column(0), pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()), pa.array(reserves, pa.int32()),
+                 batch.column(2)], ["doc_id", "n_shingles", "node", "reserve", "key"])
     return run
 
 
@@ -142,6 +142,10 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from closed(sign, node)
 
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
 def _similar(common, a, b, min_percent: int):
     return 100 * common >= min_percent * (a + b - common)
 
@@ -201,12 +205,12 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
     """Links that connect all similar shingle sets of ``docs (doc_id, text)``, directly
     or through others.
 
-    Returns the documents as ``(doc_id, n_shingles, node)``, the links as
-    ``(a, b)`` over nodes, and the folder that holds them. A node stands for one
+    Returns the documents as ``(doc_id, key, n_shingles, node)``, where ``key`` is a hash
+    of id and text, the links as ``(a, b)`` over nodes, and the folder that holds them. A node stands for one
     distinct set, named by a 64-bit fingerprint; copies share it.
     """
     folder = run_dir(docs.sparkSession, "near-duplicates")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"), _key().alias("key"))
     features = store(docs.mapInArrow(_features(size, min_percent), FEATURES), f"{folder}/features")
     meetings = docs.select("text").mapInArrow(_signed(size, min_percent), "signature long, node long") \
         .repartition("signature").sortWithinPartitions("signature", "node") \
@@ -214,10 +218,10 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
     meetings = store(meetings.groupBy("a", "b", "crowded").count(), f"{folder}/meetings")
 
     nodes = features.filter("node is not null").groupBy("node") \
-        .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.min("reserve").alias("reserve"))
+        .agg(F.min("key").alias("key"), F.max("n_shingles").alias("n"), F.min("reserve").alias("reserve"))
     crowded = meetings.filter("crowded").groupBy(F.col("b").alias("node")).agg(F.sum("count").alias("crowds"))
     nodes = store(nodes.join(crowded, "node", "left")
-                  .select("node", "doc_id", "n", "reserve", (F.col("reserve") - F.coalesce("crowds", F.lit(0))).alias("left")),
+                  .select("node", "key", "n", "reserve", (F.col("reserve") - F.coalesce("crowds", F.lit(0))).alias("left")),
                   f"{folder}/nodes")
     of = lambda c: nodes.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("left").alias(f"{c}_left"))
     pairs = meetings.filter("not crowded").join(of("a"), "a").join(of("b"), "b") \
@@ -232,8 +236,8 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
                      f"{folder}/families")
     pairs = store(pairs.unionByName(exposed).filter("a != b").distinct(), f"{folder}/pairs")
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(families.select("b")).distinct().join(nodes, "node").select("node", "doc_id", "n")
-    sets = store(docs.join(wanted, "doc_id").select("node", "n", "text")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(families.select("b")).distinct().join(nodes, "node").select("key")
+    sets = store(docs.join(wanted, "key", "left_semi").select("text")
                  .mapInArrow(_sets(size), "node long, n long, shingles array<long>")
                  .dropDuplicates(["node"]), f"{folder}/sets")
     of = lambda c: sets.select(F.col("node").alias(c), F.col("n").alias(f"{c}_n"), F.col("shingles").alias(f"{c}_set"))
@@ -253,17 +257,18 @@ def jaccard_links(docs: DataFrame, size: int = 5, min_percent: int = 80) -> tupl
         .unionByName(_between(exposed.join(links, ["a", "b"], "left_semi"), apart, sets, min_percent))
     more = store(more.distinct(), f"{folder}/family-links")
     links = joined.filter("node != label").select(F.col("label").alias("a"), F.col("node").alias("b"))
-    return features.select("doc_id", "n_shingles", "node"), links.unionByName(more), folder
+    return features.select("doc_id", "key", "n_shingles", "node"), links.unionByName(more), folder
 
 
 def _sets(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(2), size))
+            sets = list(shingle_sets(batch.column(0), size))
             offsets = np.concatenate(([0], np.cumsum([len(s) for s in sets]))).astype(np.int32)
             values = np.concatenate([*sets, np.zeros(0, U)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-                                             ["node", "n", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([_fingerprint(s) for s in sets], pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["node", "n", "shingles"])
     return run
 
 
@@ -298,3 +303,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, min_percent: int = 80) -> Da
     named = first.join(smallest, "label").select("node", "component_id")
     return rows.join(named, "node", "left") \
         .select("doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, size: int = 5, min_percent: int = 80) -> DataFrame:
+    """Keep one row of each group of near duplicates, the one with the smallest
+    doc_id; null ids come last. Texts without words are in no group and stay."""
+    rows, links, folder = jaccard_links(docs, size, min_percent)
+    labels = components(links, folder)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "copies")
+    first = rows.filter("node is not null").groupBy("node", "doc_id", "key").agg(F.count("*").alias("copies")) \
+        .groupBy("node").agg(F.min(order).alias("first"))
+    kept = first.join(labels, "node", "left").groupBy(F.coalesce("label", "node")).agg(F.min("first").alias("first")) \
+        .select(F.col("first.key").alias("_key"), "first.copies")
+    wordless = rows.filter("node is null").select(F.col("key").alias("_key"), F.lit(1).cast("long").alias("copies")).distinct()
+    kept = store(kept.unionByName(wordless), f"{folder}/kept")
+    keyed = docs.withColumn("_key", _key())
+    repeated = keyed.join(kept.filter("copies > 1"), "_key").dropDuplicates(["_key"])
+    return keyed.join(kept.filter("copies = 1"), "_key", "left_semi").select(*docs.columns) \
+        .unionByName(repeated.select(*docs.columns))

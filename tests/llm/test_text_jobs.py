@@ -119,6 +119,21 @@ def test_top_k_with_ties(spark):
     assert nearest.top_k(spark.createDataFrame([], "vec_id long, embedding array<float>"), "true").count() == 0
 
 
+def test_top_k_of_repeated_queries(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(-9, 10, (300, 4))
+    x[[0, 50]] = [[20, 9, 9, 9], [9, 9, 20, 9]]  # long vectors, so that their copies come first
+    ids = np.array([*range(300), *[0] * 2, *[50] * 15])
+    x = x[ids]
+    vectors = [(int(i), [float(c) / 1024 for c in v]) for i, v in zip(ids, x)]
+    got = nearest.top_k(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"), "vec_id % 50 = 0", 5).collect()
+    want = []
+    for q in range(0, 300, 50):
+        order = [j for j in np.lexsort((ids, -(x @ x[q]))) if ids[j] != q][:5]
+        want += [(q, k + 1, int(ids[j]), int(x[j] @ x[q])) for k, j in enumerate(order)]
+    assert sorted(map(tuple, got)) == want
+
+
 def test_shards_follow_the_mixture(spark):
     rows = spark.createDataFrame([(i, ["a", "a", "b", None][i % 4], "x") for i in range(203)] + [(5, "a", "x")], "doc_id long, source string, shard string")
     dealt = sharding.interleave(rows, "source", 10).select("row.source", "shard", "slot").toPandas()

@@ -44,7 +44,8 @@ def _local(k: int, size: int):
             part = queries.iloc[at:at + 256]
             scores = _matrix(part.vector, size) @ x.T
             for own, line in zip(part.vec_id, scores):
-                near = np.flatnonzero(line >= np.partition(line, -k - 1)[-k - 1]) if len(line) > k + 1 else np.arange(len(line))
+                line[ids == own] = -np.inf
+                near = np.flatnonzero(line >= np.partition(line, -k)[-k]) if len(line) > k else np.arange(len(line))
                 near = near[ids[near] != own]
                 near = near[np.lexsort((ids[near], -line[near]))][:k]
                 found.append(pd.DataFrame({"query_id": own, "vec_id": ids[near], "score": line[near].astype(np.int64)}))
@@ -92,14 +93,16 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataF
     queries = assigned(rows.filter(is_query), True)
     rings = data.groupBy("cell", "ring").count().toPandas()  # PIVOTS * RINGS rows at most
     groups = queries.groupBy("cell").agg(F.max("distance").alias("radius")).toPandas()
+    own = queries.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0
+    enough = k + own  # so many rows hold k others for each query, however often its own id is repeated
     between = np.sqrt(np.maximum(0, ((pivots[:, None] - pivots) ** 2).sum(axis=2)))
     plan = []
     for cell, radius in zip(groups.cell, groups.radius):
         apart = between[cell][rings.cell]
         most = (apart + radius + (rings.ring + 1) * width).to_numpy()
         order = np.argsort(most)
-        enough = np.searchsorted(np.cumsum(rings["count"].to_numpy()[order]), k + 1)
-        bound = most[order][min(enough, len(order) - 1)] if rings["count"].sum() > k else np.inf
+        last = np.searchsorted(np.cumsum(rings["count"].to_numpy()[order]), enough)
+        bound = most[order][last] if rings["count"].sum() >= enough else np.inf
         least = np.maximum(apart - radius - (rings.ring + 1) * width, rings.ring * width - apart - radius)
         plan += [(int(cell), int(c), int(r), int(n)) for c, r, n, d in zip(rings.cell, rings.ring, rings["count"], least) if d <= bound * (1 + 1e-9) + 1e-6]
     if not plan:

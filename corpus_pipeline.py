@@ -16,8 +16,10 @@ from tripmill.session import run_dir, table_path
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts in which no language can be recognised: null, empty, or no letter."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     model = language_model(documents(spark, sf_dir))
+    if model is None:  # no labels to learn from
+        return docs.filter(language_id.has_letter())
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     return language_id.predict(rows, "row", model).filter("lang_pred != 'und'").select("row.*")
 
 

@@ -28,3 +28,9 @@ def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
     spark.createDataFrame([(1, LONG)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     docs = spark.createDataFrame([(None, LONG), (None, "clean"), (4, NEAR), (4, OTHER)], "doc_id long, text string")
     assert kept(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == sorted([(None, "clean"), (4, OTHER)], key=repr)
+
+
+def test_unlabelled_texts_stay(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(["clean text", None, "", "12 !"])], "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert kept(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))) == [(0, "clean text")]

@@ -113,15 +113,18 @@ def _predict(model: Model):
     return run
 
 
+def has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def predict(docs: DataFrame, key: str, model: Model | None) -> DataFrame:
     """Predict the language of every whole text from the text alone.
 
     Returns one row per input row: the column ``key``, ``lang_pred`` and ``score``
     (0 to 1). A text that is null or has no letter is ``und`` with score 0, and so is
     every text when there was nothing to learn from."""
-    letter: Column = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     kind = docs.schema[key].dataType.simpleString()
     if model is None:
         return docs.select(key, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    return docs.select(F.col(key).alias("key"), "text", letter.alias("letter")) \
+    return docs.select(F.col(key).alias("key"), "text", has_letter().alias("letter")) \
         .mapInArrow(_predict(model), f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)

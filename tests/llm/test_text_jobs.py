@@ -76,6 +76,12 @@ def test_language_of_held_out_texts(spark):
     assert language_id.fit(spark.createDataFrame([], "text string, lang string")) is None
 
 
+def test_languages_of_few_repeated_texts_are_learned(spark):
+    rows = [(f"{a}{b} {b}{a}", f"l{i}") for i, (a, b) in enumerate(zip("abcdefghijkl", "mnopqrstuvwx")) for _ in range(400)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=20)
+    assert model.languages == sorted({k for _, k in rows})
+
+
 def test_personal_data_spans(spark):
     # Invented addresses and numbers; the card and account numbers are published examples.
     texts = [None, "", "mail é@x a.b@c.de, a@b.c@d.e", "server 10.0.0.256 and 10.0.0.1.2", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",

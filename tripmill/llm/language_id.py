@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripmill.llm.shingles import text_buffer
 
@@ -51,18 +52,16 @@ def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model | None:
-    """Fit on about ``per_language`` whole texts of each language, chosen by a hash
-    of the text, so that training needs the same memory at any size of the table.
+    """Fit on up to ``per_language`` different whole texts of each language, those with
+    the smallest hashes, so that training needs the same memory at any size of the table.
     Takes ``text`` and ``lang``; returns None when there is nothing to learn."""
-    labelled = labelled.filter("text is not null and lang is not null").select("lang", "text")
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
+    labelled = labelled.filter("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = labelled.select("lang", "key").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
+    sample = labelled.join(chosen, ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"]).select("lang", "text") \
+        .mapInArrow(_present, "lang string, grams array<int>").collect()
+    if not sample:
         return None
-    spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))]), F.col("lang"))
-    sample = labelled.filter(spread < share).mapInArrow(_present, "lang string, grams array<int>") \
-        .limit(2 * per_language * len(counts)).collect() or \
-        labelled.limit(per_language).mapInArrow(_present, "lang string, grams array<int>").collect()
     sample.sort(key=lambda r: (len(r.grams), r.grams))
     languages = sorted({r.lang for r in sample})
     by_language = {k: [np.array(r.grams) for r in sample if r.lang == k] for k in languages}

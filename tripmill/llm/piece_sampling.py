@@ -217,6 +217,8 @@ def encode(docs: DataFrame, model: str, sharpness: float = 1.0, seed: int = 0) -
     file) and ``lossless``, whether decoding them gives the text back, byte for byte. The
     row's ``doc_id`` seeds it, so repeated rows get equal pieces. A null text counts as
     empty; an empty text is one or no piece, the space that the model puts first.
+    Runs of more than ``STRETCH`` characters without a space are sampled in stretches of
+    that length, so no piece spans two stretches.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")) \

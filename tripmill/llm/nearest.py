@@ -93,7 +93,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataF
     queries = assigned(rows.filter(is_query), True)
     rings = data.groupBy("cell", "ring").count().toPandas()  # PIVOTS * RINGS rows at most
     groups = queries.groupBy("cell").agg(F.max("distance").alias("radius")).toPandas()
-    own = queries.groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0
+    own = rows.filter(is_query).groupBy("vec_id").count().agg(F.max("count")).first()[0] or 0
     enough = k + own  # so many rows hold k others for each query, however often its own id is repeated
     between = np.sqrt(np.maximum(0, ((pivots[:, None] - pivots) ** 2).sum(axis=2)))
     plan = []

@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.llm import (decontaminate, jaccard_join, language_id, nearest, personal_data, piece_sampling,
-                          sharding, token_counts, token_files)
+from tripmill.llm import (decontaminate, fill_middle, jaccard_join, language_id, minhash_join, nearest, personal_data,
+                          piece_sampling, prefix_trie, sharding, token_counts, token_files)
 from tripmill.session import run_dir, table_path
 
 END_OF_TEXT = 2
@@ -87,3 +87,25 @@ def store_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = run_dir(spark, "tokens")
     token_files.write_tokens(documents(spark, sf_dir), folder, tokenizer_file("byte_bpe_50k.json"), END_OF_TEXT)
     return token_files.read_tokens(spark, folder, digest=True)
+
+
+def rearrange_middles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document in its fill-in-the-middle form, as digests of that and of the text
+    rebuilt from it."""
+    rows = fill_middle.fill_in_middle(documents(spark, sf_dir))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations have in common from their first turn on: one row per distinct
+    prefix, with a digest of the conversations that it is the whole of."""
+    nodes, ends = prefix_trie.prefix_trie(turns, conversations)
+    digest = F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return nodes.join(prefix_trie.digest_members(ends), "node", "left") \
+        .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved").alias("saved_tokens"), digest)
+
+
+def group_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near copies, and whether it stays."""
+    return minhash_join.near_copies(documents(spark, sf_dir))

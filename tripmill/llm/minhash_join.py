@@ -128,8 +128,10 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, min_percent:
 
 def _compare_blocks(min_percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        """Links between the strays of one block and the members of another that stand apart,
-        one for each stray and group of members already linked."""
+        """Links between the strays of one block and the members of another that stand apart.
+        What a link joins is one group from then on, so a block has fewer links than groups."""
+        codes, labels = pd.factorize(rows["label"])
+        rows, group = rows.assign(code=codes), np.arange(len(labels))
         strays, members = rows[rows["stray"]], rows[~rows["stray"]]
         found = []
         if len(strays) and len(members):
@@ -137,9 +139,9 @@ def _compare_blocks(min_percent: int):
             met = np.zeros((len(one), len(two)), np.uint8)
             for k in range(COORDINATES):
                 met += one[:, k, None] == two[None, :, k]
-            label, node, sets = members.label.to_numpy(), members.node.to_numpy(), members.shingles.to_numpy()
+            code, node, sets = members.code.to_numpy(), members.node.to_numpy(), members.shingles.to_numpy()
             for i, stray in enumerate(strays.itertuples()):
-                near = np.flatnonzero((met[i] >= MATCHES) & (label != stray.label))
+                near = np.flatnonzero((met[i] >= MATCHES) & (group[code] != group[stray.code]))
                 if not len(near):
                     continue
                 sizes = np.array([len(sets[j]) for j in near])
@@ -147,24 +149,27 @@ def _compare_blocks(min_percent: int):
                 shared = own[np.minimum(np.searchsorted(own, values), len(own) - 1)] == values
                 common = np.add.reduceat(shared, np.concatenate(([0], np.cumsum(sizes)[:-1])), dtype=np.int64)
                 near = near[_similar(common, sizes, len(own), min_percent)]
-                near = near[np.unique(label[near], return_index=True)[1]]
-                found += [(stray.node, node[j]) for j in near]
+                joined, first = np.unique(group[code[near]], return_index=True)
+                group[np.isin(group, joined)] = group[stray.code]
+                found += [(stray.node, node[j]) for j in near[first]]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
     return run
 
 
 def _apart(families: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Families that are not all linked yet: their members with labels, the strays marked
-    (members that aren't linked with the leader), and the family's number of comparisons."""
+    (members outside the largest linked group), and how many strays and blocks there are."""
     named = labels.join(nodes.select("node", "n_shingles"), "node", "right") \
         .select("node", "n_shingles", F.coalesce("label", "node").alias("label"))
-    rows = families.join(named, "node") \
-        .join(named.select(F.col("node").alias("leader"), F.col("label").alias("main")), "leader") \
+    rows = families.join(named, "node")
+    largest = rows.groupBy("leader", "label").agg(F.struct(F.count("*"), "label").alias("size")) \
+        .groupBy("leader").agg(F.max("size")["label"].alias("main"), F.count("*").alias("labels"))
+    rows = rows.join(largest.filter("labels > 1"), "leader") \
         .select("leader", "node", "label", "n_shingles", (F.col("label") != F.col("main")).alias("stray"))
     size = lambda rows: F.ceil(F.greatest(F.count(F.when(rows, 1)) / ROWS, F.sum(F.when(rows, F.col("n_shingles"))) / ELEMENTS)).cast("int")
     sizes = rows.groupBy("leader").agg(F.count_if("stray").alias("strays"), F.count("*").alias("members"),
                                        size(F.col("stray")).alias("stray_blocks"), size(F.lit(True)).alias("member_blocks"))
-    return rows.join(sizes.filter("strays > 0 and members > 1"), "leader")
+    return rows.join(sizes, "leader")
 
 
 def _between_strays(apart: DataFrame, nodes: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:

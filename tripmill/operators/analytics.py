@@ -71,12 +71,29 @@ def revenue_by_borough(clean: DataFrame, zones: DataFrame) -> DataFrame:
                          money.as_double(F.sum("revenue_cents")).alias("revenue")))
 
 
+def _tip_pct() -> F.Column:
+    return F.try_divide(F.lit(100.0) * F.col("tip_amount"), F.col("fare_amount"))
+
+
+def _tip_times() -> list[F.Column]:
+    return [(F.weekday(S.PICKUP) + 1).cast("int").alias("day_of_week"), F.hour(S.PICKUP).cast("int").alias("pickup_hour")]
+
+
 def tip_patterns(clean: DataFrame) -> DataFrame:
     """Mean tip percentage of fare per weekday (Monday 1) and pickup hour."""
-    pct = F.try_divide(F.lit(100.0) * F.col("tip_amount"), F.col("fare_amount"))
-    return (clean.groupBy((F.weekday(S.PICKUP) + 1).cast("int").alias("day_of_week"),
-                          F.hour(S.PICKUP).cast("int").alias("pickup_hour"))
-                 .agg(_trips(), F.round(F.avg(pct), 4).alias("avg_tip_pct")))
+    return clean.groupBy(*_tip_times()).agg(_trips(), F.round(F.avg(_tip_pct()), 4).alias("avg_tip_pct"))
+
+
+def tip_sums_by_month(clean: DataFrame) -> DataFrame:
+    """What ``tip_patterns`` needs to know of each pickup month."""
+    return _with_keys(clean).groupBy(*KEYS, *_tip_times()) \
+        .agg(_trips(), F.sum(_tip_pct()).alias("pct_sum"), F.count(_tip_pct()).alias("pct_count"))
+
+
+def tip_patterns_of(sums: DataFrame) -> DataFrame:
+    """``tip_patterns`` from the sums by month."""
+    mean = F.try_divide(F.sum("pct_sum"), F.sum("pct_count").cast("double"))
+    return sums.groupBy("day_of_week", "pickup_hour").agg(F.sum("trip_count").alias("trip_count"), F.round(mean, 4).alias("avg_tip_pct"))
 
 
 def revenue_by_payment_type(clean: DataFrame) -> DataFrame:
@@ -85,9 +102,8 @@ def revenue_by_payment_type(clean: DataFrame) -> DataFrame:
     Meters record card tips but rarely cash tips, so tipping is best read per
     payment type. One aggregation over (month, payment type).
     """
-    pct = F.try_divide(F.lit(100.0) * F.col("tip_amount"), F.col("fare_amount"))
     return (_with_keys(clean).groupBy(*KEYS, "payment_type")
-            .agg(_trips(), money.exact_sum("total_amount").alias("_revenue"), F.round(F.avg(pct), 4).alias("_tip"))
+            .agg(_trips(), money.exact_sum("total_amount").alias("_revenue"), F.round(F.avg(_tip_pct()), 4).alias("_tip"))
             .select(*KEYS, "payment_type", "trip_count", money.as_double(F.col("_revenue")).alias("revenue"),
                     F.col("_tip").alias("avg_tip_pct")))
 
@@ -152,18 +168,36 @@ def yearly_change(months: DataFrame) -> DataFrame:
     return against_earlier(months, KEYS, {"pickup_year": (F.col("pickup_year") + 1).cast("int")})
 
 
+def _route_fares(clean: DataFrame, *keys: str) -> DataFrame:
+    return clean.groupBy(*keys, "pulocationid", "dolocationid").agg(_trips(), money.exact_sum("fare_amount").alias("fare_cents"))
+
+
 def top_routes_by_fare(clean: DataFrame, k: int = 10, min_trips: int = 1) -> DataFrame:
     """The ``k`` directed zone pairs with the highest mean fare.
 
     Ties go to the lower pickup zone, then the lower drop-off zone. The final
     ordering is a top-k over the aggregated pairs (at most 265 x 265 rows).
     """
-    routes = (clean.groupBy("pulocationid", "dolocationid")
-                   .agg(_trips(), money.exact_sum("fare_amount").alias("fare_cents"))
-                   .where(F.col("trip_count") >= min_trips)
-                   .select("pulocationid", "dolocationid", "trip_count",
-                           money.exact_mean(F.col("fare_cents"), F.col("trip_count")).alias("avg_fare")))
-    return routes.orderBy(F.col("avg_fare").desc(), "pulocationid", "dolocationid").limit(k)
+    return _top_routes(_route_fares(clean), k, min_trips)
+
+
+def route_fares_by_month(clean: DataFrame) -> DataFrame:
+    """What ``top_routes_by_fare`` needs to know of each pickup month."""
+    return _route_fares(_with_keys(clean), *KEYS)
+
+
+def top_routes_of(fares: DataFrame, k: int = 10, min_trips: int = 1) -> DataFrame:
+    """``top_routes_by_fare`` from the fares by month."""
+    routes = fares.groupBy("pulocationid", "dolocationid") \
+        .agg(F.sum("trip_count").alias("trip_count"), F.sum("fare_cents").alias("fare_cents"))
+    return _top_routes(routes, k, min_trips)
+
+
+def _top_routes(routes: DataFrame, k: int, min_trips: int) -> DataFrame:
+    means = routes.where(F.col("trip_count") >= min_trips) \
+        .select("pulocationid", "dolocationid", "trip_count",
+                money.exact_mean(F.col("fare_cents"), F.col("trip_count")).alias("avg_fare"))
+    return means.orderBy(F.col("avg_fare").desc(), "pulocationid", "dolocationid").limit(k)
 
 
 def fare_quantiles_by_month(clean: DataFrame, accuracy: int = 10000) -> DataFrame:

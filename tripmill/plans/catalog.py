@@ -71,7 +71,7 @@ def merge_schemas(schemas: Sequence[T.StructType], base: T.StructType | None = N
 
 def infer_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType:
     """Merged, lower-cased schema of every data file under ``path``."""
-    paths = FS.data_files(spark, path) if os.path.splitext(path)[1] == "" else [path]
+    paths = FS.data_files(spark, path) if fmt == "parquet" else [path]
     return merge_schemas(list(FS.file_schemas(spark, paths, fmt).values()))
 
 
@@ -89,12 +89,15 @@ class FolderLayout:
     schemas: dict[str, T.StructType] = field(default_factory=dict)
 
     def groups(self) -> list[tuple[str, list[str], T.StructType]]:
-        """Files grouped by parent folder and stored schema."""
-        by_key: dict[tuple[str, str], tuple[list[str], T.StructType]] = {}
+        """Files grouped by stored schema: their common folder, their paths below it, the schema."""
+        by_schema: dict[str, tuple[list[str], T.StructType]] = {}
         for path, sch in sorted(self.schemas.items()):
-            key = (path.rsplit("/", 1)[0], sch.json())
-            by_key.setdefault(key, ([], sch))[0].append(path)
-        return [(k[0], v[0], v[1]) for k, v in by_key.items()]
+            by_schema.setdefault(sch.json(), ([], sch))[0].append(path)
+        out = []
+        for paths, sch in by_schema.values():
+            folder = os.path.commonprefix([p.rsplit("/", 1)[0] + "/" for p in paths]).rsplit("/", 1)[0]
+            out.append((folder, [p[len(folder) + 1:] for p in paths], sch))
+        return out
 
     def column_keys(self) -> set[str]:
         return {k for sch in self.schemas.values() for k in lower_fields(sch)}
@@ -117,7 +120,7 @@ def _column_ddl(schema: T.StructType, deprecated: set[str]) -> str:
     return ", ".join(parts)
 
 
-def _group_select(folder: str, paths: list[str], stored: T.StructType, target: T.StructType) -> str:
+def _group_select(folder: str, names: list[str], stored: T.StructType, target: T.StructType) -> str:
     have = lower_fields(stored)
     cols = []
     for f in target.fields:
@@ -128,7 +131,6 @@ def _group_select(folder: str, paths: list[str], stored: T.StructType, target: T
             cols.append(f"{_q(hit[0])} AS {_q(f.name)}")
         else:
             cols.append(f"CAST({_q(hit[0])} AS {f.dataType.simpleString()}) AS {_q(f.name)}")
-    names = [p.rsplit("/", 1)[1] for p in paths]
     glob = f"{folder}/{{{','.join(names)}}}" if len(names) > 1 else f"{folder}/{names[0]}"
     return f"SELECT {', '.join(cols)} FROM parquet.`{glob}`"
 
@@ -151,7 +153,7 @@ def define_over_files(spark: SparkSession, name: str, layout: FolderLayout, sche
                   "OPTIONS (recursiveFileLookup 'true', pathGlobFilter '*.parquet') "
                   f"LOCATION '{layout.location}' {props}")
         return
-    selects = [_group_select(folder, paths, sch, schema) for folder, paths, sch in layout.groups()]
+    selects = [_group_select(folder, names, sch, schema) for folder, names, sch in layout.groups()]
     cols = ", ".join(f"{_q(f.name)}" + (f" COMMENT '{DEPRECATED}'" if f.name in deprecated else "")
                      for f in schema.fields)
     spark.sql(f"CREATE VIEW {name} ({cols}) {props} AS " + " UNION ALL ".join(selects))

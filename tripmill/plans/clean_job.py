@@ -153,6 +153,12 @@ METRICS: dict[str, Rules] = {
     "top_routes_by_fare": A.top_routes_by_fare,
     "year_over_year": A.year_over_year,
 }
+# Averages over all trips are renewed from sums by month, kept beside the clean table:
+# the table of sums, what it holds of clean rows, and how its metric comes from it.
+SUMMED: dict[str, tuple[str, Rules, Rules]] = {
+    "tip_patterns": ("tip_sums_by_month", A.tip_sums_by_month, A.tip_patterns_of),
+    "top_routes_by_fare": ("route_fares_by_month", A.route_fares_by_month, A.top_routes_of),
+}
 CLEANED_FILES = "cleaned_files"
 
 
@@ -167,19 +173,29 @@ def raw_to_analytics(spark: SparkSession, raw_folder: str, root: str) -> DataFra
     CAT.create_database(spark, RAW_DB, "Raw trip files, registered in place")
     CAT.create_database(spark, CLEAN_DB, "Cleaned trips, partitioned by pickup year and month")
     CAT.create_database(spark, ANALYTICS_DB, "Aggregate tables, one per metric")
-    files = FS.data_files(spark, raw_folder)
+    files, root = FS.data_files(spark, raw_folder), root.rstrip("/")
     raw_name = CAT.register_table(spark, raw_folder, RAW_DB, "raw_")
-    clean = raw_to_clean(spark, spark.table(raw_name), f"{root.rstrip('/')}/clean/{CLEAN_TABLE}")
+    clean = raw_to_clean(spark, spark.table(raw_name), f"{root}/clean/{CLEAN_TABLE}")
+    for sums, summed, _ in SUMMED.values():
+        W.replace_table(spark, summed(clean), CLEAN_DB, sums, f"{root}/clean/{sums}", S.PARTITION_KEYS, settle=False)
     for metric, compute in METRICS.items():
-        W.materialize_metric(spark, compute(clean), metric, root, ANALYTICS_DB)
+        rows = SUMMED[metric][2](spark.table(f"{CLEAN_DB}.{SUMMED[metric][0]}")) if metric in SUMMED else compute(clean)
+        W.materialize_metric(spark, rows, metric, root, ANALYTICS_DB, settle=False)
     record_files(spark, files, root)
+    settle_lake(spark)
     return table_counts(spark)
 
 
+def settle_lake(spark: SparkSession) -> None:
+    """Remove the rows that a run has replaced, once for all tables."""
+    kept = [CLEAN_TABLE, CLEANED_FILES, *(sums for sums, _, _ in SUMMED.values())]
+    W.settle_tables(spark, [*(f"{CLEAN_DB}.{t}" for t in kept), *(f"{ANALYTICS_DB}.{m}" for m in METRICS)])
+
+
 def record_files(spark: SparkSession, files: Sequence[str], root: str) -> None:
     """Store the paths of all raw files that the clean table and the metrics hold."""
     W.replace_table(spark, spark.createDataFrame([(f,) for f in files], "path string"), CLEAN_DB, CLEANED_FILES,
-                    f"{root.rstrip('/')}/clean/{CLEANED_FILES}")
+                    f"{root.rstrip('/')}/clean/{CLEANED_FILES}", settle=False)
 
 
 def table_counts(spark: SparkSession) -> DataFrame:

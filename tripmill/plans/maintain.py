@@ -69,15 +69,51 @@ def replace_files(spark: SparkSession, table: str, raw: DataFrame, files: DataFr
     return spark.table(table)
 
 
-def _replace_files(spark: SparkSession, table: str, raw: DataFrame, files: DataFrame) -> list[tuple[int, int]]:
-    """Put the clean rows of ``raw`` in place of those of ``files``; returns the months rewritten."""
+def _replace_files(spark: SparkSession, table: str, raw: DataFrame, files: DataFrame) -> None:
+    """Put the clean rows of ``raw`` in place of those of ``files``."""
     stored = spark.table(table)
     new = J.default_rules(raw).select(*stored.columns)
     old = stored.join(files, S.SOURCE_FILE, "left_semi")
-    months = [tuple(r) for r in old.select(*KEYS).union(new.select(*KEYS)).distinct().collect()]
+    months = _months(old.select(*KEYS).union(new.select(*KEYS)))
+    _renew_months(spark, table, new, files, months)
+
+
+def _months(rows: DataFrame) -> list[tuple[int, int]]:
+    return [tuple(r) for r in rows.select(*KEYS).distinct().collect()]
+
+
+def _renew_months(spark: SparkSession, table: str, new: DataFrame, files: DataFrame, months: list[tuple[int, int]]) -> None:
+    """Rewrite these months with the rows of other files that they hold, and the new ones."""
+    stored = spark.table(table)
     others = stored.where(_in_months(months)).join(files, S.SOURCE_FILE, "left_anti").select(*stored.columns)
     J.overwrite_partitions(spark, others.unionByName(new), table, months)
     spark.catalog.refreshTable(table)
+
+
+def absorb_rows(spark: SparkSession, table: str, raw: DataFrame, path: str) -> list[tuple[int, int]]:
+    """Add the clean rows of new files to the clean table, under the columns of both.
+
+    ``raw`` holds whole files. A column that only the files have is added to the table, where
+    older rows read NULL; one that only the table has stays. If the files widen a type, which
+    stored Parquet files can't take on, the table is written once more under ``path`` with the
+    wider type and replaced at a stroke. Otherwise only months that receive rows are rewritten.
+    Repeating a run that failed adds nothing twice, provided the files are still the same.
+    Returns the months that received rows."""
+    stored = spark.table(table)
+    files, new = raw.select(S.SOURCE_FILE).distinct(), J.default_rules(raw)
+    months = _months(new)
+    held = {f.name: f.dataType for f in stored.schema}
+    added = [f for f in raw.schema if f.name not in held]
+    columns = [*raw.columns, S.DURATION, *KEYS]
+    if any(held.get(f.name, f.dataType) != f.dataType for f in raw.schema):
+        others = stored.join(files, S.SOURCE_FILE, "left_anti")
+        shape = T.StructType([*raw.schema, *(f for f in stored.schema if f.name in (S.DURATION, *KEYS))])
+        database, name = table.split(".")
+        W.replace_table(spark, R.align_to(others, shape).unionByName(new.select(*columns)), database, name, path, KEYS, settle=False)
+    elif months:
+        if added:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in added)})")
+        _renew_months(spark, table, new.select(*spark.table(table).columns), files, months)
     return months
 
 
@@ -85,31 +121,31 @@ def update_analytics(spark: SparkSession, raw_folder: str, root: str) -> DataFra
     """Bring the clean table and the metric tables that ``raw_to_analytics`` built under
     ``root`` up to date with the raw files that landed since.
 
-    Only new files are cleaned, and only months that receive rows are rewritten. Metrics
-    by day or month are computed anew for those months; comparisons of periods come from
-    the daily counts. Tipping patterns and top routes average over all trips, so they read
-    their columns of the whole clean table. New files are recorded last: a run that failed
-    is made good by the next one, and a run without new files changes nothing. Columns that
-    the clean table lacks are left out. Returns (table_name, rows_before, rows_after)."""
+    Only new files are cleaned, and their new columns and wider types reach the clean table
+    (see ``absorb_rows``). Of the clean table, the metrics read only the months that received
+    rows: figures by day or month are computed anew for those, comparisons of periods come from
+    the daily counts, and averages over all trips from sums kept by month. New files are
+    recorded last: a run that failed is made good by the next one, and a run without new files
+    changes nothing. Returns (table_name, rows_before, rows_after)."""
     before = {r.table_name: r.row_count for r in J.table_counts(spark).collect()}
     known = {r.path for r in spark.table(f"{J.CLEAN_DB}.{J.CLEANED_FILES}").collect()}  # one row per file
     landed = FS.data_files(spark, raw_folder)
     new = [f for f in landed if f not in known]
     if new:
         clean = f"{J.CLEAN_DB}.{J.CLEAN_TABLE}"
-        columns = [f for f in spark.table(clean).schema.fields if f.name not in (S.DURATION, *KEYS)]
-        raw = R.read_files(spark, new, T.StructType(columns))
-        months = _replace_files(spark, clean, raw, raw.select(S.SOURCE_FILE).distinct())
+        held = T.StructType([f for f in spark.table(clean).schema.fields if f.name not in (S.DURATION, *KEYS)])
+        months = absorb_rows(spark, clean, R.read_files(spark, new, base=held), f"{root.rstrip('/')}/clean/{J.CLEAN_TABLE}")
         if months:
             _update_metrics(spark, spark.table(clean), months, root)
         J.record_files(spark, sorted(known.union(new)), root)
+        J.settle_lake(spark)
     after = {r.table_name: r.row_count for r in J.table_counts(spark).collect()}
     return spark.createDataFrame([(t, n, after[t]) for t, n in before.items()],
                                  "table_name string, rows_before long, rows_after long")
 
 
 def _update_metrics(spark: SparkSession, clean: DataFrame, months: list[tuple[int, int]], root: str) -> None:
-    save = lambda metric, df: W.materialize_metric(spark, df, metric, root, J.ANALYTICS_DB)
+    save = lambda metric, df: W.materialize_metric(spark, df, metric, root, J.ANALYTICS_DB, settle=False)
     stored = lambda metric: spark.table(f"{J.ANALYTICS_DB}.{metric}")
     day = F.col("pickup_date")
     by_day = lambda days: days.withColumns({"pickup_year": F.year(day), "pickup_month": F.month(day)})
@@ -121,8 +157,11 @@ def _update_metrics(spark: SparkSession, clean: DataFrame, months: list[tuple[in
     days = save("daily_trip_volume", days.unionByName(J.METRICS["daily_trip_volume"](changed)))
     save("week_over_week", A.weekly_change(days))
     save("year_over_year", A.yearly_change(by_day(days).groupBy(*KEYS).agg(F.sum("trip_count").alias("trip_count"))))
-    for metric in ("tip_patterns", "top_routes_by_fare"):
-        save(metric, J.METRICS[metric](clean))
+    for metric, (sums, summed, total) in J.SUMMED.items():
+        table = f"{J.CLEAN_DB}.{sums}"
+        J.overwrite_partitions(spark, summed(changed), table, months)
+        spark.catalog.refreshTable(table)
+        save(metric, total(spark.table(table)))
 
 
 def rows_by_file(spark: SparkSession, table: str, path: str) -> DataFrame:

@@ -9,15 +9,21 @@ skewed keys across tasks) and bounds every file by a record count.
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmill import schema as S
 from tripmill.plans import catalog as CAT
+from tripmill.sources import files as FS
+
+SLOT = "slot"
+GRACE = 2.0  # seconds that readers of replaced rows have to finish
 
 
 def repartition_by(df: DataFrame, keys: Sequence[str] = S.PARTITION_KEYS) -> DataFrame:
@@ -121,34 +127,81 @@ def write_table(spark: SparkSession, df: DataFrame, database: str, table: str, p
 
 
 def _define(spark: SparkSession, name: str, path: str, schema: T.StructType, keys: Sequence[str]) -> None:
-    if keys:  # with a stated schema, as a write without rows leaves no partition to read it from
-        CAT.register_partitioned(spark, name, path, schema, keys)
-        spark.catalog.recoverPartitions(name)
-    else:
-        spark.catalog.createTable(name, path, source="parquet")
+    """An external table over ``path``. Its partitions are the folders found there, not a
+    list in the catalog, so one change of the location moves the table as a whole."""
+    managed = "spark.sql.hive.manageFilesourcePartitions"
+    previous = spark.conf.get(managed)
+    spark.conf.set(managed, "false")
+    try:
+        spark.catalog.createTable(name, path, "parquet", schema) if not keys else \
+            CAT.register_partitioned(spark, name, path, schema, keys)
+    finally:
+        spark.conf.set(managed, previous)
+
+
+def _slot(spark: SparkSession, name: str, path: str) -> int | None:
+    """Which of the two slots below ``path`` the table reads, if any."""
+    if not table_exists(spark, name):
+        return None
+    location = unquote(CAT.location_of(spark, name))
+    return next((n for n in (0, 1) if location.endswith(f"{FS.strip_scheme(path).rstrip('/')}/{SLOT}={n}")), None)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str, path: str,
                   keys: Sequence[str] = (), one_file_per_partition: bool = True,
-                  max_records_per_file: int | None = None) -> DataFrame:
-    """Replace a table's content: write a new version below ``path``, then point the
-    table to it. Until all rows are written the table keeps its old version, and a
-    failed run leaves it readable. Old versions stay for the owner to expire."""
-    name, version = f"{database}.{table}", f"{path.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
-    out = arrange(df, keys, one_file_per_partition)
-    _parquet_writer(out, "error", keys, max_records_per_file).save(version)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    _define(spark, name, version, df.schema, keys)
+                  max_records_per_file: int | None = None, settle: bool = True) -> DataFrame:
+    """Replace a table's content without a moment in which readers find none.
+
+    The table reads one of two folders below ``path``, ``slot=0`` and ``slot=1``. New rows,
+    which may come from the table itself, are written to the other; then the table's location
+    is changed in one step. A failed run leaves the old rows in place. Afterwards the replaced
+    rows are removed (see ``settle_tables``), so ``path`` can also be read as a folder. Only a
+    table whose columns change is defined anew, in the moment between two statements."""
+    name = f"{database}.{table}"
+    target = f"{path.rstrip('/')}/{SLOT}={1 if _slot(spark, name, path) == 0 else 0}"
+    _parquet_writer(arrange(df, keys, one_file_per_partition), "overwrite", keys, max_records_per_file).save(target)
+    shape = lambda fields: [(f.name, f.dataType) for f in fields]
+    wanted = [f for f in df.schema if f.name not in keys] + [df.schema[k] for k in keys]
+    described = {c.name for c in spark.catalog.listColumns(name) if c.isPartition} if table_exists(spark, name) else None
+    if described == set(keys) and shape(spark.table(name).schema) == shape(wanted):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        _define(spark, name, target, df.schema, keys)
+    if settle:
+        settle_tables(spark, [name])
     return spark.table(name)
 
 
+def settle_tables(spark: SparkSession, names: Sequence[str], grace: float = GRACE) -> None:
+    """Remove the rows that ``replace_table`` has replaced in these tables.
+
+    Readers that began before have ``grace`` seconds to finish; give it the length of your
+    longest query. Spark's overwrite empties the slot, which stays as an empty folder."""
+    replaced = []
+    for name in names:
+        base, _, slot = unquote(CAT.location_of(spark, name)).rpartition(f"/{SLOT}=")
+        other = f"{base}/{SLOT}={1 - int(slot)}"
+        try:
+            if spark.read.schema(spark.table(name).schema).parquet(other).inputFiles():
+                replaced.append((name, other))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if replaced:
+        time.sleep(grace)
+    for name, other in replaced:
+        spark.createDataFrame([], spark.table(name).schema).coalesce(1).write.mode("overwrite").parquet(other)
+
+
 def materialize_metric(spark: SparkSession, df: DataFrame, metric: str, root: str,
-                       database: str = "taxi_analytics", keys: Sequence[str] = ()) -> DataFrame:
+                       database: str = "taxi_analytics", keys: Sequence[str] = (), settle: bool = True) -> DataFrame:
     """Store a metric as Parquet under ``<root>/analytics/<metric>/`` and register
-    it as ``<database>.<metric>``, replacing any earlier table and files."""
+    it as ``<database>.<metric>``, replacing any earlier table and files. The folder
+    reads like the table, with a column ``slot`` besides."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} COMMENT 'Aggregate tables, one per metric'")
     return replace_table(spark, df, database, metric, f"{root.rstrip('/')}/analytics/{metric}", keys,
-                         one_file_per_partition=False)
+                         one_file_per_partition=False, settle=settle)
 
 
 def convert_export(spark: SparkSession, parsed: DataFrame, rows, rejects, root: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +42,8 @@ def glob_to_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
-def _strip_scheme(path: str) -> str:
+def strip_scheme(path: str) -> str:
+    """A path without its store, as ``/a`` in ``file:/a``."""
     parsed = urlparse(path)
     return parsed.path if parsed.scheme else path
 
@@ -52,7 +52,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``: full ``path``, ``rel_path`` below root, ``size_bytes``, ``modified``."""
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
                .select("path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified")))
-    base = _strip_scheme(root).rstrip("/") + "/"
+    base = strip_scheme(root).rstrip("/") + "/"
     rel = F.regexp_extract(F.col("path"), "^.*?" + re.escape(base) + "(.*)$", 1)
     return listing.withColumn("rel_path", rel).withColumn("file_name", F.regexp_extract("path", "([^/]+)$", 1))
 
@@ -77,10 +77,38 @@ def data_files(spark: SparkSession, root: str, exclusions: Sequence[str] = DEFAU
     return sorted(r.path for r in files.select("path").collect())
 
 
-def file_schemas(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet",
-                 threads: int = 16) -> dict[str, T.StructType]:
-    """The stored schema of each file (footer reads, run concurrently)."""
-    def one(p: str) -> T.StructType:
-        return spark.read.format(fmt).load(p).schema
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths)))) as pool:
-        return dict(zip(paths, pool.map(one, paths)))
+def file_schemas(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet") -> dict[str, T.StructType]:
+    """The schema under which each file can be read.
+
+    Parquet files that fit one schema share it; a file without one of its columns has
+    NULLs there. Executors read the footers of many files in one job, so the number of jobs
+    grows with the number of schema changes, not with that of files."""
+    if fmt != "parquet":
+        return {p: spark.read.format(fmt).load(p).schema for p in paths}
+    in_time = sorted(paths, key=lambda p: (p.rsplit("/", 1)[-1], p))  # a change then parts two runs of files
+    return {p: schema for group, schema in _alike(spark, in_time) for p in group}
+
+
+def _alike(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], T.StructType]]:
+    """Groups of files with their schema, which the first file by path has in full. Files
+    that don't fit together are halved until they do."""
+    if not paths:
+        return []
+    first = spark.read.parquet(min(paths)).schema
+    if len(paths) == 1:
+        return [(list(paths), first)]
+    try:
+        if spark.read.option("mergeSchema", "true").parquet(*paths).schema == first:
+            return [(list(paths), first)]
+    except Exception as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+    half = len(paths) // 2
+    groups: list[tuple[list[str], T.StructType]] = []
+    for group, schema in _alike(spark, paths[:half]) + _alike(spark, paths[half:]):
+        same = next((g for g, s in groups if s == schema), None)
+        if same is None:
+            groups.append((group, schema))
+        else:
+            same.extend(group)
+    return groups

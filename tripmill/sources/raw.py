@@ -23,14 +23,15 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], schema: T.StructType | None = None,
-               source_month: bool = False) -> DataFrame:
-    """The files' rows under one schema. Files are read together with those that
-    store the same columns, then aligned, so a folder may span a schema change."""
+               source_month: bool = False, base: T.StructType | None = None) -> DataFrame:
+    """The files' rows under one schema: the given one, or that of all files merged, after
+    the columns of ``base``. Files are read together with those that store the same columns,
+    then aligned, so a folder may span a schema change."""
     groups: dict[str, tuple[T.StructType, list[str]]] = {}
     for path, stored in FS.file_schemas(spark, paths).items():
         groups.setdefault(stored.json(), (stored, []))[1].append(path)
     if schema is None:
-        schema = CAT.merge_schemas([stored for stored, _ in groups.values()])
+        schema = CAT.merge_schemas([stored for stored, _ in groups.values()], base)
     out = None
     for stored, members in groups.values():
         rows = spark.read.schema(stored).parquet(*members)

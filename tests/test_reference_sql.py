@@ -49,6 +49,8 @@ CASES = {
     "top_routes_by_fare": A.TOP_ROUTES_BY_FARE_SQL,
     "feed_outages": FD.FEED_OUTAGES_SQL,
     "rideshare_vs_taxi": FD.RIDESHARE_VS_TAXI_SQL,
+    "merge_trip_feeds": FD.MERGE_FEEDS_SQL,
+    "revised_figures": M.REVISED_FIGURES_SQL,
     "publish_checked_files": M.PUBLISH_CHECKED_FILES_SQL,
     "reconcile_counts": Q.RECONCILE_COUNTS_SQL,
     "reconcile_by_partition": Q.RECONCILE_BY_PARTITION_SQL,

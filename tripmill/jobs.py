@@ -244,8 +244,7 @@ def rejected_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    raw, table, _ = _clean_table(spark, sf_dir, "reconcile_counts")
-    return Q.reconcile_counts(raw, spark.table(table))
+    return J.clean_and_reconcile(spark, raw_trips(spark, sf_dir), f"{run_dir(spark, 'reconcile_counts')}/clean/{J.CLEAN_TABLE}")
 
 
 def reconcile_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -253,6 +252,25 @@ def reconcile_by_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
     return Q.reconcile_by_partition(raw, spark.table(table))
 
 
+def cluster_clean_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The clean table with each month in order of pickup zones; its rows and files by zone."""
+    return M.cluster_table(spark, _clean_table(spark, sf_dir, "cluster_clean_table")[1])
+
+
+def merge_trip_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Taxi and rideshare trips as one table."""
+    taxi = R.union_drifted_batches([raw_trips(spark, sf_dir), read_table(spark, sf_dir, "yellow_trips_2025")])
+    return J.merge_feeds(spark, taxi, read_table(spark, sf_dir, "rideshare_trips"), f"{run_dir(spark, 'merge_trip_feeds')}/clean/all_trips")
+
+
+def revised_figures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Zone revenues published before the files of 2025 landed and again afterwards."""
+    root, newer = run_dir(spark, "revised_figures"), read_table(spark, sf_dir, "yellow_trips_2025")
+    M.publish_figures(spark, J.default_rules(raw_trips(spark, sf_dir)), root, "2025-01", anew=True)
+    both = R.union_drifted_batches([raw_trips(spark, sf_dir), newer])
+    return M.publish_figures(spark, J.default_rules(both), root, "2025-01")
+
+
 def describe_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return CAT.describe_table(spark, _clean_table(spark, sf_dir, "describe_table")[1])
 

@@ -50,6 +50,25 @@ def clean_rideshare(trips: DataFrame) -> DataFrame:
             .transform(C.keep_years, ts="pickup_datetime"))
 
 
+def merge_feeds(taxi: DataFrame, rideshare: DataFrame) -> DataFrame:
+    """The clean trips of both feeds in the columns that they share, values unchanged."""
+    def trips(rows: DataFrame, service: str, operator: Column, names: dict[str, str]) -> DataFrame:
+        pickup, dropoff = names["pickup_datetime"], names["dropoff_datetime"]
+        return rows.select(F.lit(service).alias("service"), operator.alias("operator"),
+                           *[F.col(old).alias(new) for new, old in names.items()], S.SOURCE_FILE,
+                           tc.duration_minutes(pickup, dropoff).alias(S.DURATION),
+                           tc.pickup_year(pickup).alias("pickup_year"), tc.pickup_month(pickup).alias("pickup_month"))
+
+    zones = {"pulocationid": "pulocationid", "dolocationid": "dolocationid"}
+    one = trips(C.clean_rules(taxi), "taxi", F.col("vendorid").cast("string"),
+                {"pickup_datetime": S.PICKUP, "dropoff_datetime": S.DROPOFF, **zones, "trip_miles": "trip_distance",
+                 "fare": "fare_amount", "tips": "tip_amount", "tolls": "tolls_amount"})
+    two = trips(clean_rideshare(rideshare), "rideshare", F.col("company"),
+                {"pickup_datetime": "pickup_datetime", "dropoff_datetime": "dropoff_datetime", **zones,
+                 "trip_miles": "trip_miles", "fare": "passenger_fare", "tips": "tips", "tolls": "tolls"})
+    return one.unionByName(two)
+
+
 def _change(now: str, before: str) -> Column:
     return F.try_divide(F.lit(100.0) * (F.col(now) - F.col(before)), F.col(before))
 
@@ -110,3 +129,20 @@ SELECT m.y AS pickup_year, m.mo AS pickup_month, m.a AS taxi_trips, m.b AS rides
        CAST(100 AS DOUBLE) * (m.b - p.b) / nullif(p.b, 0) AS rideshare_change_pct
 FROM m LEFT JOIN m p ON p.y = m.y - 1 AND p.mo = m.mo
 """
+MERGE_FEEDS_SQL = f"""
+WITH trips AS (
+  SELECT 'taxi' AS service, CAST(vendorid AS VARCHAR) AS operator, tpep_pickup_datetime AS pickup_datetime,
+         tpep_dropoff_datetime AS dropoff_datetime, pulocationid, dolocationid, trip_distance AS trip_miles,
+         fare_amount AS fare, tip_amount AS tips, tolls_amount AS tolls, source_file
+  FROM yellow_trips WHERE {C.CLEAN_RULES_SQL}
+  UNION ALL SELECT 'taxi', CAST(VendorID AS VARCHAR), tpep_pickup_datetime, tpep_dropoff_datetime, PULocationID,
+         DOLocationID, trip_distance, fare_amount, tip_amount, tolls_amount, source_file
+  FROM yellow_trips_2025 WHERE {C.CLEAN_RULES_SQL}
+  UNION ALL SELECT 'rideshare', company, pickup_datetime, dropoff_datetime, pulocationid, dolocationid, trip_miles,
+         passenger_fare, tips, tolls, source_file FROM rideshare_trips
+  WHERE pickup_datetime IS NOT NULL AND NOT {C.is_nan_sql('passenger_fare')} AND passenger_fare > 0 AND trip_miles > 0
+    AND dropoff_datetime > pickup_datetime AND year(pickup_datetime) BETWEEN 2009 AND 2025)
+SELECT *, {C.DURATION_SQL.replace('tpep_', '')} AS trip_duration_minutes,
+       CAST(year(pickup_datetime) AS INTEGER) AS pickup_year, CAST(month(pickup_datetime) AS INTEGER) AS pickup_month
+FROM trips
+"""

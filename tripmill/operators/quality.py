@@ -156,21 +156,22 @@ def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> Da
     return df.limit(n)
 
 
+def cleaning_steps(raw: DataFrame) -> list[Column]:
+    """Aggregates that count all raw rows and the survivors of each cleaning step."""
+    p_missing = C.present(raw)
+    p_values = p_missing & C.positive() & C.ordered()
+    p_years = p_values & C.plausible_year()
+    return [F.count(F.lit(1)).alias("raw_rows"), _count_if(p_missing).alias("after_missing"),
+            _count_if(p_values).alias("after_values"), _count_if(p_years).alias("after_years")]
+
+
 def reconcile_counts(raw: DataFrame, stored: DataFrame) -> DataFrame:
-    """Raw rows, survivors of each cleaning step, and stored clean rows.
+    """Raw rows, survivors of each cleaning step, and stored clean rows, counted anew.
 
     The step counts come from one cumulative aggregation over the raw rows; the
     stored count is a second one-row aggregation joined on a constant key.
     """
-    p_missing = C.present(raw)
-    p_values = p_missing & C.positive() & C.ordered()
-    p_years = p_values & C.plausible_year()
-    steps = raw.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        _count_if(p_missing).alias("after_missing"),
-        _count_if(p_values).alias("after_values"),
-        _count_if(p_years).alias("after_years"),
-    )
+    steps = raw.agg(*cleaning_steps(raw))
     kept = stored.agg(F.count(F.lit(1)).alias("stored_rows"))
     one = F.lit(1).alias("_one")
     return (steps.select("*", one).join(kept.select("*", one), "_one").drop("_one")

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tripmill import schema as S
 from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
+from tripmill.operators import feeds as FD
+from tripmill.operators import quality as Q
 from tripmill.plans import catalog as CAT
 from tripmill.plans import write as W
 from tripmill.sources import files as FS
@@ -65,6 +67,20 @@ def raw_to_clean(spark: SparkSession, raw: DataFrame, path: str, database: str =
                            max_records_per_file)
 
 
+def clean_and_reconcile(spark: SparkSession, raw: DataFrame, path: str, **options) -> DataFrame:
+    """``raw_to_clean``, reporting what each cleaning step kept beside the rows stored.
+
+    The steps are counted while the rows pass through to the writer, so the raw table is
+    read once. A task that runs again after a lost executor may be counted twice; then
+    ``counts_match`` is false although no row is missing, and ``quality.reconcile_counts``
+    counts anew."""
+    seen = Observation("cleaning steps")
+    stored = raw_to_clean(spark, raw.observe(seen, *Q.cleaning_steps(raw)), path, **options)
+    steps = stored.agg(F.count(F.lit(1)).alias("stored_rows")) \
+        .select(*[F.lit(seen.get[c]).cast("bigint").alias(c) for c in ("raw_rows", "after_missing", "after_values", "after_years")], "stored_rows")
+    return steps.withColumn("counts_match", F.col("after_years") == F.col("stored_rows"))
+
+
 def write_rejects(spark: SparkSession, raw: DataFrame, path: str, database: str = CLEAN_DB,
                   table: str = "rejected_yellow_tripdata") -> DataFrame:
     """Quarantine the raw rows the default rules drop, each with the first rule it fails."""
@@ -73,6 +89,15 @@ def write_rejects(spark: SparkSession, raw: DataFrame, path: str, database: str
     return W.replace_table(spark, rejects, database, table, path, ())
 
 
+def merge_feeds(spark: SparkSession, taxi: DataFrame, rideshare: DataFrame, path: str, database: str = CLEAN_DB,
+                table: str = "all_trips") -> DataFrame:
+    """Clean taxi and rideshare trips and write them as one month-partitioned table, which a
+    rerun replaces."""
+    CAT.create_database(spark, database, "Cleaned trips, partitioned by pickup year and month")
+    return W.replace_table(spark, FD.merge_feeds(taxi, rideshare), database, table, path, S.PARTITION_KEYS,
+                           one_file_per_partition=False, max_records_per_file=W.MAX_RECORDS)
+
+
 def insert_partitions(spark: SparkSession, rows: DataFrame, table: str, max_records_per_file: int = 0) -> None:
     """Replace the partitions that ``rows`` touch and leave the others alone. Old files
     go when all new ones are written; ``rows`` may come from the table itself."""
@@ -89,8 +114,9 @@ def insert_partitions(spark: SparkSession, rows: DataFrame, table: str, max_reco
 
 
 def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str,
-                         months: Sequence[tuple[int, int]] | None, one_file_per_partition: bool = True) -> None:
-    """Replace exactly the partitions in ``months`` (or those ``rows`` touch).
+                         months: Sequence[tuple[int, int]] | None, one_file_per_partition: bool = False) -> None:
+    """Replace exactly the partitions in ``months`` (or those ``rows`` touch). A large
+    month is written by several tasks, in files of bounded length.
 
     Partitions with new rows are replaced by one dynamic-overwrite insert; the
     set of partitions written is observed during that same job. Listed months
@@ -99,7 +125,7 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str,
     cols = spark.table(table).columns
     seen = Observation("written_partitions")
     observed = rows.select(*cols).observe(seen, F.collect_set(F.struct(*S.PARTITION_KEYS)).alias("keys"))
-    insert_partitions(spark, W.arrange(observed, S.PARTITION_KEYS, one_file_per_partition), table)
+    insert_partitions(spark, W.arrange(observed, S.PARTITION_KEYS, one_file_per_partition), table, W.MAX_RECORDS)
     written = {(r["pickup_year"], r["pickup_month"]) for r in (seen.get.get("keys") or [])}
     no_rows = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
                         for f in spark.table(table).schema.fields if f.name not in S.PARTITION_KEYS)
@@ -111,7 +137,7 @@ def overwrite_partitions(spark: SparkSession, rows: DataFrame, table: str,
 
 def replay_months(spark: SparkSession, raw: DataFrame, table: str,
                   months: Sequence[tuple[int, int]] = ((2024, 1),), rules: Rules = default_rules,
-                  one_file_per_partition: bool = True) -> DataFrame:
+                  one_file_per_partition: bool = False) -> DataFrame:
     """Rebuild the listed months of the clean table from all raw rows.
 
     Every raw file is read, because a month's rows arrive in several files. Each
@@ -127,22 +153,17 @@ def replay_months(spark: SparkSession, raw: DataFrame, table: str,
 
 
 def backfill_exports(spark: SparkSession, table: str, raw: DataFrame, exports: Sequence[DataFrame],
-                     rules: Rules = default_rules, one_file_per_partition: bool = True) -> DataFrame:
+                     rules: Rules = default_rules, one_file_per_partition: bool = False) -> DataFrame:
     """Merge older exports into the clean table, rewriting only touched partitions.
 
     A partition touched by at least one clean export row is rebuilt from the
     clean rows of every source with that pickup month, so late Parquet rows of
-    that month stay and a rerun gives the same rows.
+    that month stay and a rerun gives the same rows. The touched months are few and
+    stated as literals, so no raw row is shuffled to find out whether it belongs to one.
     """
-    export_rows = exports[0]
-    for e in exports[1:]:
-        export_rows = export_rows.unionByName(e)
-    touched = rules(export_rows).select(*S.PARTITION_KEYS).distinct()
-    everything = raw.unionByName(export_rows)
-    rebuilt = rules(everything).join(touched, S.PARTITION_KEYS, "left_semi")
-    overwrite_partitions(spark, rebuilt, table, None, one_file_per_partition)
-    spark.catalog.refreshTable(table)
-    return spark.table(table)
+    export_rows = reduce(DataFrame.unionByName, exports)
+    months = [tuple(r) for r in rules(export_rows).select(*S.PARTITION_KEYS).distinct().collect()]
+    return replay_months(spark, raw.unionByName(export_rows), table, months, rules, one_file_per_partition)
 
 
 METRICS: dict[str, Rules] = {

@@ -3,13 +3,16 @@ bad files, replace corrected ones, update the metrics, and merge small data file
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmill import schema as S
+from tripmill.functions import money
 from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
 from tripmill.plans import catalog as CAT
@@ -19,6 +22,7 @@ from tripmill.sources import files as FS
 from tripmill.sources import raw as R
 
 KEYS = S.PARTITION_KEYS
+BLOCK = 1_000_000  # rows of a data file that are ranked together
 MONTHLY_FILE = r"(^|/)yellow_tripdata_\d{4}-\d{2}\.parquet$"
 
 
@@ -208,6 +212,72 @@ def compact_table(spark: SparkSession, table: str, max_records: int = 1_000_000)
     return W.file_report(spark.table(table)).select(*KEYS, "row_count", "file_count", "max_file_rows")
 
 
+def cluster_table(spark: SparkSession, table: str, max_records: int = 50_000, column: str = "pulocationid") -> DataFrame:
+    """Rewrite each month in order of a whole-number column, such as the pickup zone, in files
+    of ``max_records`` rows. A question about one zone then opens few files, and Parquet's
+    statistics skip most of each.
+
+    Every row gets its place in the month's order. Places come from counts by value and by
+    block of the old files, and from a rank within each block, so no task sorts a whole month
+    or zone. Old files are removed once the new ones are complete. Returns, for each month and
+    value, the rows and the data files that hold them."""
+    stored, meta = spark.table(table), F.col("_metadata")
+    block = [*KEYS, "_value", "_file", "_block"]
+    rows = stored.select(*stored.columns, F.coalesce(column, F.lit(-1)).alias("_value"), meta["file_path"].alias("_file"),
+                         F.floor(meta["row_index"] / BLOCK).alias("_block"), meta["row_index"].alias("_index"))
+    before = Window.partitionBy(*KEYS).orderBy("_value", "_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_n")) \
+        .select(*block, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy(*block).orderBy("_index")) - 1
+    placed = rows.join(starts, block).withColumn("_part", F.floor(place / max_records))
+    ordered = placed.repartition(*KEYS, "_part").sortWithinPartitions(*KEYS, "_part", "_value").select(*stored.columns)
+    J.insert_partitions(spark, ordered, table, max_records)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select(*KEYS, column, F.col("_metadata.file_path").alias("_file")) \
+        .groupBy(*KEYS, column).agg(F.count(F.lit(1)).alias("trip_count"), F.count_distinct("_file").alias("file_count"))
+
+
+def add_unseen_trips(spark: SparkSession, table: str, raw: DataFrame) -> None:
+    """Add the clean rows of ``raw`` that the clean table doesn't hold yet.
+
+    Rows are the same if they are equal in all columns but ``source_file``; NULL equals NULL
+    and NaN equals NaN. Of repeats that arrive together, the one with the first file name is
+    added. Only stored months that the rows belong to are read, and none is rewritten, so
+    repeating a run that failed adds what it had left out."""
+    stored = spark.table(table)
+    record = [c for c in stored.columns if c != S.SOURCE_FILE]
+    new = J.default_rules(raw).groupBy(*record).agg(F.min(S.SOURCE_FILE).alias(S.SOURCE_FILE))
+    held = stored.where(_in_months(_months(new))).select(*[F.col(c).alias(f"_{c}") for c in record])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in record])
+    new.join(held, same, "left_anti").select(*stored.columns).write.insertInto(table)
+    spark.catalog.refreshTable(table)
+
+
+def publish_figures(spark: SparkSession, clean: DataFrame, root: str, first_new_month: str, anew: bool = False) -> DataFrame:
+    """Publish trips and revenue by month and pickup zone, and report which figures of months
+    before ``first_new_month`` (YYYY-MM) differ from the last publication in their trips.
+
+    A figure that a publication lacks counts as 0. The report is kept, as the new publication
+    takes the old one's place. With ``anew`` there is nothing to compare with."""
+    zone = [*KEYS, "pulocationid"]
+    CAT.create_database(spark, J.ANALYTICS_DB, "Aggregate tables, one per metric")
+    name, report = f"{J.ANALYTICS_DB}.zone_revenue", f"{root.rstrip('/')}/reports/revised-{uuid.uuid4().hex[:12]}"
+    figures = A.zone_revenue(clean).select(*zone, F.col("trip_count").alias("trips"), money.as_double(F.col("revenue_cents")).alias("revenue"))
+    last = figures.limit(0) if anew or not W.table_exists(spark, name) else spark.table(name)
+    none = {"trips": F.lit(0).cast("bigint"), "revenue": F.lit(0.0)}
+    side = lambda rows, mine, other: rows.select(*zone, *[F.col(c).alias(f"{mine}_{c}") for c in none], *[v.alias(f"{other}_{c}") for c, v in none.items()])
+    W.materialize_metric(spark, figures, "zone_revenue_next", root, J.ANALYTICS_DB)
+    figures = spark.table(f"{J.ANALYTICS_DB}.zone_revenue_next")
+    both = side(last, "old", "new").unionByName(side(figures, "new", "old"))
+    columns = ["old_trips", "new_trips", "old_revenue", "new_revenue"]
+    year, month = map(int, first_new_month.split("-"))
+    both.groupBy(*zone).agg(*[F.sum(c).alias(c) for c in columns]) \
+        .where((F.col("old_trips") != F.col("new_trips")) & (F.col("pickup_year") * 12 + F.col("pickup_month") < year * 12 + month)) \
+        .write.parquet(report)
+    W.materialize_metric(spark, figures, "zone_revenue", root, J.ANALYTICS_DB)
+    return spark.read.parquet(report)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the landed tables: rows per file once the newer files have
 # landed beside the older ones, and the report of checked files.
@@ -226,3 +296,15 @@ s AS (SELECT *, CASE WHEN raw_rows = 0 THEN 'empty' WHEN 100 * (raw_rows - clean
                      ELSE 'published' END AS status FROM n)
 SELECT *, CASE WHEN status = 'published' THEN clean_rows ELSE 0 END AS published_rows FROM s
 """
+# Clean trips in which records that arrived more than once, or in several files, count once.
+UNSEEN_TRIPS_SQL = (f"SELECT * REPLACE (min(source_file) AS source_file) FROM ({C.CLEAN_ROWS_SQL})"
+                    " GROUP BY ALL")
+_FIGURES_SQL = ("SELECT pickup_year, pickup_month, pulocationid, count(*) AS trips,"
+                " CAST(sum(CAST(total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue FROM ({}) GROUP BY ALL")
+REVISED_FIGURES_SQL = f"""
+WITH o AS ({_FIGURES_SQL.format(C.CLEAN_ROWS_SQL)}), n AS ({_FIGURES_SQL.format(J.CLEAN_ALL_BATCHES_SQL)})
+SELECT pickup_year, pickup_month, pulocationid, coalesce(o.trips, 0) AS old_trips, coalesce(n.trips, 0) AS new_trips,
+       coalesce(o.revenue, 0) AS old_revenue, coalesce(n.revenue, 0) AS new_revenue
+FROM o FULL JOIN n USING (pickup_year, pickup_month, pulocationid)
+WHERE coalesce(o.trips, 0) <> coalesce(n.trips, 0) AND pickup_year < 2025
+"""

@@ -23,6 +23,7 @@ from tripmill.plans import catalog as CAT
 from tripmill.sources import files as FS
 
 SLOT = "slot"
+MAX_RECORDS = 20_000_000  # rows of one data file, where months aren't written as one file
 GRACE = 2.0  # seconds that readers of replaced rows have to finish
 
 
@@ -104,8 +105,9 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def write_table(spark: SparkSession, df: DataFrame, database: str, table: str, path: str,
                 keys: Sequence[str] = S.PARTITION_KEYS, mode: str = "overwrite",
-                one_file_per_partition: bool = True, max_records_per_file: int | None = None) -> DataFrame:
+                one_file_per_partition: bool = False, max_records_per_file: int | None = MAX_RECORDS) -> DataFrame:
     """Write rows to ``path`` and create or update the catalog table in the same step.
+    A large partition is written by several tasks, in files of bounded length.
 
     The first write creates an external table over ``path``, partitioned by
     ``keys`` (data columns first, keys last). Later writes match the existing

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_EXCLUSIONS = ["**/_SUCCESS", "**/tmp/**"]
+MONTH = re.compile(r"(?<!\d)(?:19|20)\d\d-(?:0[1-9]|1[0-2])(?!\d)")
 
 
 def glob_to_regex(pattern: str) -> str:
@@ -85,7 +86,8 @@ def file_schemas(spark: SparkSession, paths: Sequence[str], fmt: str = "parquet"
     grows with the number of schema changes, not with that of files."""
     if fmt != "parquet":
         return {p: spark.read.format(fmt).load(p).schema for p in paths}
-    in_time = sorted(paths, key=lambda p: (p.rsplit("/", 1)[-1], p))  # a change then parts two runs of files
+    month = lambda path: max(MONTH.findall(path.rsplit("/", 1)[-1]), default="")
+    in_time = sorted(paths, key=lambda p: (month(p), p))  # a change then parts two runs of files
     return {p: schema for group, schema in _alike(spark, in_time) for p in group}
 
 

@@ -13,6 +13,7 @@ Outputs:
 - ``clean_incremental`` appends cleaned rows through the file sink, whose
   commit log makes each micro-batch's files visible exactly once.
 - ``clean_across_schemas`` does the same for files whose schemas differ.
+- ``clean_unseen`` adds only trips that its table doesn't hold yet.
 - ``stream_daily_volume`` and ``stream_violation_counts`` keep a running
   aggregate in the state store (no watermark, so late rows always update their
   own group) and replace a small result table after every micro-batch.
@@ -32,6 +33,8 @@ from tripmill import schema as S
 from tripmill.operators import analytics as A
 from tripmill.operators import clean as C
 from tripmill.operators import quality as Q
+from tripmill.plans import maintain as M
+from tripmill.plans import write as W
 from tripmill.sources import raw as R
 
 # Files per micro-batch: bounds the work of each batch when many files arrive.
@@ -103,6 +106,23 @@ def clean_across_schemas(spark: SparkSession, src: str, dst: str, checkpoint: st
     return spark.read.schema(stored).parquet(dst).select(*_clean_columns(schema))
 
 
+def clean_unseen(spark: SparkSession, src: str, table: str, path: str, checkpoint: str,
+                 schema: T.StructType = S.RAW_SCHEMA) -> DataFrame:
+    """Clean every raw file not yet processed and add the trips that ``table`` lacks.
+
+    Senders repeat records in later files; each counts once, with the file that brought it
+    first. The table is created below ``path`` by the first run. Returns it read back."""
+    if not spark.catalog.tableExists(table):
+        database, name = table.split(".")
+        empty = C.clean_rows(spark.createDataFrame([], schema)).select(*_clean_columns(schema))
+        W.replace_table(spark, empty, database, name, path, S.PARTITION_KEYS)
+    _run(raw_stream(spark, src, schema).writeStream
+         .option("checkpointLocation", checkpoint)
+         .foreachBatch(lambda batch, _: M.add_unseen_trips(batch.sparkSession, table, batch)))
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
+
+
 def _replace_each_batch(result: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(result)

@@ -107,6 +107,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no window of the benchmark."""
+    """The rows of ``docs`` whose text holds no window of the benchmark, with all their
+    columns. Null and empty texts stay; repeated rows stay or go alike."""
     _, spans = contaminated_spans(docs, benchmark)
-    return docs.join(spans.select(F.col("key").alias("_key")).distinct(), _key() == F.col("_key"), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), _key().alias("key"))
+    return rows.join(spans.select("key").distinct(), "key", "left_anti").select("row.*")

@@ -314,10 +314,9 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, min_percent: int = 80)
     first = rows.filter("node is not null").groupBy("node", "doc_id", "key").agg(F.count("*").alias("copies")) \
         .groupBy("node").agg(F.min(order).alias("first"))
     kept = first.join(labels, "node", "left").groupBy(F.coalesce("label", "node")).agg(F.min("first").alias("first")) \
-        .select(F.col("first.key").alias("_key"), "first.copies")
-    wordless = rows.filter("node is null").select(F.col("key").alias("_key"), F.lit(1).cast("long").alias("copies")).distinct()
+        .select("first.key", "first.copies")
+    wordless = rows.filter("node is null").select("key", F.lit(1).cast("long").alias("copies")).distinct()
     kept = store(kept.unionByName(wordless), f"{folder}/kept")
-    keyed = docs.withColumn("_key", _key())
-    repeated = keyed.join(kept.filter("copies > 1"), "_key").dropDuplicates(["_key"])
-    return keyed.join(kept.filter("copies = 1"), "_key", "left_semi").select(*docs.columns) \
-        .unionByName(repeated.select(*docs.columns))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), _key().alias("key"))
+    repeated = keyed.join(kept.filter("copies > 1"), "key").dropDuplicates(["key"])
+    return keyed.join(kept.filter("copies = 1"), "key", "left_semi").select("row.*").unionByName(repeated.select("row.*"))

@@ -116,6 +116,15 @@ def redact(text: Column, spans: Column, least: float = 0.3) -> Column:
     return F.when(F.size(order) > 0, done).otherwise(text)
 
 
+def redact_texts(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by the name of its kind, and the
+    length in ``n_chars`` counted anew if there is such a column. Other columns stay."""
+    found = find_spans(docs.select(F.struct(*docs.columns).alias("row"), "text"), "spans") \
+        .select("row", redact(F.col("text"), F.col("spans")).alias("clean"))
+    renewed = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return found.select(*[renewed[c].alias(c) if c in renewed else F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def span_report(docs: DataFrame) -> DataFrame:
     """Counts of each kind and the spans as text, one row per document: ``doc_id``,
     ``n_email``, ``n_ip``, ``n_card``, ``n_phone``, ``base_sha256`` (of those four kinds'

@@ -25,7 +25,7 @@ from tripmill.llm.shingles import mix
 from tripmill.llm.words import slices
 
 U = np.uint64
-STRETCH = 64  # longer runs without a space are cut into stretches of so many characters
+STRETCH = 64  # forward weights are scaled anew after so many characters of a word
 SPACE = 0x2581
 BASE = U(0x9E3779B97F4A7C15)
 BITS = 20
@@ -118,9 +118,6 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     cut[1:-1] = gap[1:] & ~gap[:-1]
     cut[first] = True
     at = np.flatnonzero(cut)
-    long = np.flatnonzero(np.diff(at) > STRETCH)
-    more = [np.arange(at[i] + STRETCH, at[i + 1], STRETCH) for i in long]
-    at = np.sort(np.concatenate([at, *more])) if more else at
     return chars, at, np.searchsorted(at, first)
 
 
@@ -140,17 +137,21 @@ def sample_pieces(model: Lattice, texts: list[str], keys: np.ndarray) -> tuple[n
     target, level = node + length, source - (ends - sizes)[word[source]] + length
     order = np.argsort(level, kind="stable")
     node, target, piece, weight = node[order], target[order], piece[order], weight[order]
-    total = np.zeros(len(own) + len(sizes))
-    total[ends - sizes + np.arange(len(sizes))] = 1
-    flow = np.empty(len(node))
+    total, starts = np.zeros(len(own) + len(sizes)), ends - sizes + np.arange(len(sizes))
+    total[starts] = 1
+    flow = np.empty(len(node))  # of all weight that reaches an edge's end, the part that comes along it
     bounds = np.searchsorted(level[order], np.arange(1, int(sizes.max(initial=0)) + 2))
-    for a, b in zip(bounds[:-1], bounds[1:]):
+    for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), 1):
         flow[a:b] = total[node[a:b]] * weight[a:b]
         np.add.at(total, target[a:b], flow[a:b])
+        flow[a:b] /= total[target[a:b]]
+        if k % STRETCH == 0:  # only the nodes that a piece can still start from matter from here on
+            recent = starts[sizes > k][:, None] + np.arange(max(0, k - model.longest), k + 1)
+            total[recent] /= total[recent].max(axis=1, keepdims=True)
     order = np.argsort(target, kind="stable")
     node, target, piece, flow = node[order], target[order], piece[order], flow[order]
     start = np.searchsorted(target, np.arange(len(total) + 1))
-    sums = np.concatenate(([0.0], np.cumsum(flow / total[target])))
+    sums = np.concatenate(([0.0], np.cumsum(flow)))
     share = target + np.minimum(sums[1:] - sums[start[target]], 1.0)  # rises from node to node
 
     seed = mix(np.repeat(keys.astype(U), np.diff(first)) + mix((np.arange(len(index)) - np.repeat(first[:-1], np.diff(first))).astype(U)))
@@ -217,8 +218,6 @@ def encode(docs: DataFrame, model: str, sharpness: float = 1.0, seed: int = 0) -
     file) and ``lossless``, whether decoding them gives the text back, byte for byte. The
     row's ``doc_id`` seeds it, so repeated rows get equal pieces. A null text counts as
     empty; an empty text is one or no piece, the space that the model puts first.
-    Runs of more than ``STRETCH`` characters without a space are sampled in stretches of
-    that length, so no piece spans two stretches.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", F.xxhash64("doc_id").alias("key")) \

@@ -35,9 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    clean = personal_data.redact(F.col("text"), F.col("_spans"))
-    return personal_data.find_spans(docs, "_spans").withColumn("text", clean) \
-        .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return personal_data.redact_texts(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ def fit(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> Model | None:
     labelled = labelled.filter("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
     chosen = labelled.select("lang", "key").distinct().withColumn("place", place).filter(F.col("place") <= per_language)
-    sample = labelled.join(chosen, ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"]).select("lang", "text") \
+    # As few keys as there will be texts on the driver; broadcast, so that no other text is shuffled.
+    sample = labelled.join(F.broadcast(chosen), ["lang", "key"], "left_semi").dropDuplicates(["lang", "key"]).select("lang", "text") \
         .mapInArrow(_present, "lang string, grams array<int>").collect()
     if not sample:
         return None

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import norm_rows
 from tripmill import jobs
 from tripmill import schema as S
+from tripmill.functions import money
 from tripmill.plans import catalog as CAT
 from tripmill.plans import clean_job as J
 from tripmill.plans import maintain as M
@@ -97,3 +98,9 @@ def test_trips_sent_again_count_once(spark, odd_dir):
     for batch in (raw, again.unionByName(raw), again):
         M.add_unseen_trips(spark, table, batch)
         assert norm_rows(spark.table(table).select(*record, S.SOURCE_FILE).collect()) == want
+
+
+def test_absurd_amounts_do_not_stop_a_sum(spark):
+    # Made up for the test.
+    amounts = spark.createDataFrame([(0.1,), (0.2,), (1e17,), (float("inf"),), (1e300,), (None,)], "amount double")
+    assert str(amounts.agg(money.exact_sum("amount")).first()[0]) == "100000000000000000.30"

@@ -141,13 +141,16 @@ def sample_pieces(model: Lattice, texts: list[str], keys: np.ndarray) -> tuple[n
     total[starts] = 1
     flow = np.empty(len(node))  # of all weight that reaches an edge's end, the part that comes along it
     bounds = np.searchsorted(level[order], np.arange(1, int(sizes.max(initial=0)) + 2))
+    done = 0
     for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), 1):
         flow[a:b] = total[node[a:b]] * weight[a:b]
         np.add.at(total, target[a:b], flow[a:b])
-        flow[a:b] /= total[target[a:b]]
         if k % STRETCH == 0:  # only the nodes that a piece can still start from matter from here on
+            flow[done:b] /= total[target[done:b]]
+            done = b
             recent = starts[sizes > k][:, None] + np.arange(max(0, k - model.longest), k + 1)
             total[recent] /= total[recent].max(axis=1, keepdims=True)
+    flow[done:] /= total[target[done:]]
     order = np.argsort(target, kind="stable")
     node, target, piece, flow = node[order], target[order], piece[order], flow[order]
     start = np.searchsorted(target, np.arange(len(total) + 1))

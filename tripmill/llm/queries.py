@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm import (decontaminate, fill_middle, jaccard_join, language_id, minhash_join, nearest, personal_data,
-                          piece_sampling, prefix_trie, sharding, token_counts, token_files)
+                          piece_sampling, prefix_trie, sharding, token_counts, token_files, url_rules)
 from tripmill.session import run_dir, table_path
 
 END_OF_TEXT = 2
@@ -72,6 +72,12 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest.top_k(spark.read.parquet(table_path(sf_dir, "embeddings")), F.col("vec_id") % 100 == 0)
 
 
+def filter_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the filter list, as it stood at the time of the fetch, blocks each page."""
+    return url_rules.capture_verdicts(spark.read.parquet(table_path(sf_dir, "page_captures")),
+                                      spark.read.parquet(table_path(sf_dir, "url_filter_list")))
+
+
 def deal_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in shards of equal row counts that follow the mix of sources."""
     text = F.coalesce("text", F.lit(""))

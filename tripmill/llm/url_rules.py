@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#@]+)"
+HOST = r"^[^:/?#]*://(?:[^/?#]*@)?([^/:?#@]+)"
 
 
 def url_host(url: Column) -> Column:
@@ -26,27 +26,66 @@ def validity(entries: DataFrame) -> DataFrame:
     return entries.select("domain", "verdict", F.col("listed_at").alias("since"), until.alias("until")).filter("verdict is not null")
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Give every capture the list's verdict at the time of its fetch.
+def find_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Give every capture the list entry that decided about it at the time of its fetch.
 
-    Takes ``captures`` with ``url`` and ``fetched_at``. An entry covers its domain and
-    all subdomains, and the most specific active entry decides. Returns ``row`` (a
-    struct of the capture's columns, so that no name can clash), ``host``,
-    ``verdict``, ``domain`` (of the entry) and ``listed_at``; the last three are null
-    where no entry was active, or the URL or time is missing. Repeated captures all
-    stay.
+    Takes ``captures`` with ``url`` and ``fetched_at``, and ``intervals`` with ``domain``
+    in lower case, ``since``, ``until`` (not included; null: no end), ``entry_id`` and
+    ``verdict``. An entry covers its domain and all subdomains. Of the entries in force
+    the longest domain decides, then the latest start, then the lowest id. Returns
+    ``row`` (a struct of the capture's columns, so that no name can clash), ``host`` and
+    ``entry`` (a struct of the interval's columns); the last is null where no entry was
+    in force, or the URL or time is missing. Repeated captures all stay.
 
-    Verdicts are found once for each host and time, so copies of a capture and
-    pages of a large site fetched together are joined only once.
+    Entries are found once for each host and time, so copies of a capture and pages of
+    a large site fetched together are joined only once.
     """
     rows = captures.select(F.struct("*").alias("row"), url_host(F.col("url")).alias("host"), F.col("fetched_at").alias("at"))
     labels = F.split("host", r"\.")
     depth = F.size(labels)
     parents = F.transform(F.sequence(F.lit(1), depth), lambda i: F.array_join(F.slice(labels, i, depth), "."))
     asked = rows.filter("host is not null and at is not null").select("host", "at").distinct()
-    active = asked.withColumn("domain", F.explode(parents)).join(validity(entries), "domain") \
+    active = asked.withColumn("domain", F.explode(parents)).join(intervals, "domain") \
         .filter("since <= at and (until is null or at < until)")
+    entry = F.struct("domain", "since", "entry_id", "verdict")
     found = active.groupBy(F.col("host").alias("found_host"), F.col("at").alias("found_at")) \
-        .agg(F.max_by(F.struct("verdict", "domain", F.col("since").alias("listed_at")), F.length("domain")).alias("entry"))
+        .agg(F.max_by(entry, F.struct(F.length("domain"), "since", -F.col("entry_id"))).alias("entry"))
     return rows.join(found, (F.col("host") == F.col("found_host")) & (F.col("at") == F.col("found_at")), "left") \
-        .select("row", "host", "entry.verdict", "entry.domain", "entry.listed_at")
+        .select("row", "host", "entry")
+
+
+def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Verdicts by a list that is kept as dated changes, see ``validity``. Returns ``row``
+    and ``host`` as ``find_entries`` does, ``verdict``, ``domain`` (of the entry) and
+    ``listed_at``."""
+    intervals = validity(entries).withColumn("entry_id", F.lit(0))
+    return find_entries(captures, intervals) \
+        .select("row", "host", "entry.verdict", "entry.domain", F.col("entry.since").alias("listed_at"))
+
+
+def capture_verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Whether a filter list blocks each capture: ``capture_id``, ``verdict`` (``allow``
+    where no entry was in force) and ``entry_id``. Takes ``entries`` with ``entry_id``,
+    ``domain``, ``action``, ``valid_from`` and ``valid_to``; those without a domain or a
+    start are never in force."""
+    intervals = entries.select(F.lower("domain").alias("domain"), F.col("valid_from").alias("since"),
+                               F.col("valid_to").alias("until"), "entry_id", F.col("action").alias("verdict"))
+    return find_entries(captures, intervals) \
+        .select("row.capture_id", F.coalesce("entry.verdict", F.lit("allow")).alias("verdict"), "entry.entry_id")
+
+
+CAPTURE_VERDICTS_SQL = r"""
+WITH hosts AS (
+    SELECT capture_id, fetched_at,
+           lower(regexp_replace(regexp_replace(regexp_extract(url, '://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')) AS host
+    FROM page_captures
+), matches AS (
+    SELECT capture_id, action, entry_id,
+           row_number() OVER (PARTITION BY capture_id ORDER BY length(domain) DESC, valid_from DESC, entry_id) AS place
+    FROM hosts JOIN url_filter_list
+      ON fetched_at >= valid_from AND (valid_to IS NULL OR fetched_at < valid_to)
+     AND (host = lower(domain) OR ends_with(host, '.' || lower(domain)))
+)
+SELECT capture_id, coalesce(action, 'allow') AS verdict, entry_id
+FROM page_captures LEFT JOIN (SELECT * FROM matches WHERE place = 1) USING (capture_id)
+"""

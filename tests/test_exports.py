@@ -162,6 +162,19 @@ def test_csv_odd_lines(odd_csv):
     assert {r.line_number for r in X.csv_wrong_width(records).collect()} == {6, 9}
 
 
+def test_csv_lines_of_any_width_and_quoting(spark, odd_csv):
+    width = len(S.TRIP_COLUMNS)
+    texts = [",".join(S.TRIP_COLUMNS), "," * 30_000, '"","a, ""b""' + '"' + "," * (width - 2), "," * width, "," * (width - 1), '1,"open' + "," * width]
+    lines = spark.createDataFrame([("g.csv", i, t) for i, t in enumerate(texts)], odd_csv.schema)
+    records = X.csv_records(lines)
+    assert {r.line_number for r in X.csv_wrong_width(records).collect()} == {1, 3, 5}
+    assert [r.fields.tpep_pickup_datetime for r in records.where("line_number = 2").collect()] == ['a, "b"']
+    assert X.csv_rows(records).count() == 2
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "SortMergeJoin" not in plan
+    assert X.csv_records(lines.limit(0)).count() == 0 and X.infer_csv_schema(lines.limit(0)).names == []
+
+
 def test_json_odd_lines(spark):
     lines = [
         '{"vendorid": 1, "fare_amount": "7.83", "Airport_fee": 1.75, "trip_notes": "x"}',

@@ -95,6 +95,52 @@ def test_personal_data_spans(spark):
     assert (clean[0], clean[4], clean[8]) == (None, "card [CARD] or 4111 1111 1111 1112", "same [IP]")
 
 
+@pytest.mark.parametrize("text, spans", [
+    ("call 030 123 4567 now", ["local_phone"]), ("room 030 123 4567 now", []), ("hotel 030 123 4567", []),
+    ("tel" + "x" * 38 + " 030 123 4567", []), ("ho" + "tel " + "x" * 35 + " 030 123 4567", []), ("(0221) 987 654 Telefon", ["local_phone"]),
+    ("call on 2024-01-15 or 15/01/2024", []), ("call +1 (654) 555-4136", ["phone"]), ("call 030 123 4567 for order", []),
+    ("DE89 3704 0044 0532 0130 00", ["iban"]), ("serial DE89 3704 0044 0532 0130 00", []),
+    ("serial of the account DE89 3704 0044 0532 0130 00", ["iban"]), ("order 4111 1111 1111 1111", ["card"])])
+def test_words_nearby_decide_about_uncertain_spans(spark, text, spans):
+    # Invented numbers; the card and account numbers are published examples.
+    row = personal_data.find_spans(table(spark, [text])).first()
+    assert [s.kind for s in row.spans] == spans
+    assert all(0 <= s.score <= 1 for s in row.spans)
+
+
+def test_certain_spans_equal_plain_patterns(spark):
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def holds(kind, found):
+        digits = [int(c) for c in found if c.isdigit()]
+        luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+        return {"email": True, "ip": kind != "ip" or max(map(int, found.split("."))) < 256, "card": 16 <= len(digits) <= 19 and luhn,
+                "phone": 8 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(7)
+    parts = ["a", "é", "@", ".", "+", "-", " ", "(", ")", "1", "25", "300", "4111 1111 1111 1111", "x@y.z", "10.0.0.1", "+49 30 1234", "0" * 16, "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.span_report(docs).collect():
+        want = [f"{k}:{m.start()}:{m.end()}" for k, p in patterns.items() for m in re.finditer(p, texts[row.doc_id]) if holds(k, m[0])]
+        assert row.base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest(), (texts[row.doc_id], want, row.spans)
+    assert personal_data.span_report(docs.limit(0)).count() == 0
+
+
+def test_texts_in_other_languages_go(spark):
+    words = {"en": "the house of water and light", "de": "das Haus und der Wald mit Licht", "fr": "la maison et le jardin avec une porte"}
+    rng = random.Random(5)
+    make = lambda k: " ".join(rng.choices(words[k].split(), k=30))
+    model = language_id.fit(spark.createDataFrame([(make(k), k) for k in words for _ in range(20)], "text string, lang string"))
+    texts = [make("en"), make("de"), make("fr"), "это русский текст о погоде", "12 !", None, make("en")]
+    kept = lambda *a: sorted(r.text for r in language_id.keep_languages(table(spark, texts), model, *a).collect())
+    assert kept() == sorted(texts[:3] + texts[6:])
+    assert kept(["en"]) == sorted([texts[0], texts[6]])
+    assert language_id.keep_languages(table(spark, texts), model).columns == ["doc_id", "text", "shard"]
+    assert language_id.keep_languages(table(spark, []), model).count() == 0
+
+
 def test_benchmark_windows(spark):
     rng = random.Random(4)
     make = lambda n: [f"w{rng.randrange(40)}" for _ in range(n)]

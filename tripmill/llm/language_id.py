@@ -20,7 +20,8 @@ from tripmill.llm.shingles import text_buffer
 
 PER_LANGUAGE = 300
 LANDMARKS = 256
-GRAMS = 30_000
+GRAMS = 30_000  # of the landmarks' n-grams, the most frequent are kept; raise it for many languages
+LEAST = 0.18  # short texts in a learned language score more, texts in another script less
 RIDGE = 1e-2
 CODES = (1 << 24) + (1 << 16) + (1 << 8)
 
@@ -128,3 +129,14 @@ def predict(docs: DataFrame, key: str, model: Model | None) -> DataFrame:
         return docs.select(key, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     return docs.select(F.col(key).alias("key"), "text", has_letter().alias("letter")) \
         .mapInArrow(_predict(model), f"key {kind}, lang_pred string, score double").withColumnRenamed("key", key)
+
+
+def keep_languages(docs: DataFrame, model: Model | None, languages: list[str] | None = None, least: float = LEAST) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of ``languages`` (null: any learned one)
+    with a score of ``least`` or more, with all their columns. Texts that are null or have
+    no letter go. Without a model nothing is known of languages, and all others stay."""
+    if model is None:
+        return docs.filter(has_letter())
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    wanted = F.col("lang_pred").isin(model.languages if languages is None else languages)
+    return predict(rows, "row", model).filter(wanted & (F.col("score") >= least)).select("row.*")

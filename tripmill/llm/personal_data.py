@@ -1,5 +1,8 @@
 """Personal data in texts: patterns propose spans, checksums and ranges confirm
-them, and nearby words adjust each span's score. Built-in functions only."""
+them, and nearby words adjust each span's score. E-mail and IP addresses, cards and
+international phone numbers are certain enough to stay whatever stands around them;
+account numbers and phone numbers without a country code are kept or dropped by their
+score. Built-in functions only."""
 
 from __future__ import annotations
 
@@ -16,19 +19,27 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "local_phone": r"(?<![0-9A-Za-z+.(/-])(?<!\+[0-9]{1,3}\x20)(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20/-])[0-9]{2,4}(?:[\x20-][0-9]{2,4}){1,2}(?![0-9A-Za-z-])",
 }
 # A cheap sign that a text can hold a kind at all.
 SIGNS = {
     "email": r"@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){15}", "phone": r"\+[0-9]",
-    "iban": r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}",
+    "iban": r"[A-Z]{2}[0-9]{2}\x20?[A-Z0-9]{4}", "local_phone": r"[0-9]{2}[)\x20/-]\x20?[0-9]{2,4}[\x20-][0-9]{2}",
 }
+DATE = r"^(?:[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}|[0-9]{2}[-/][0-9]{2}[-/][0-9]{4})$"
 BASE = ("email", "ip", "card", "phone")
-# Score without context, words that raise it and words that lower it.
+# Score without context, whole words that raise it by MORE and words that lower it by LESS.
+CALLS = "phone|telephone|call|tel|mobile|cell|fax|telefon|handy|téléphone|appeler|teléfono|móvil|llamar"
 SCORES = {
-    "email": (0.9, "mail|contact|write", "example"), "ip": (0.7, "address|server|host|login", "version|release"),
-    "card": (0.9, "card|visa|credit|pay", "order|tracking"), "phone": (0.7, "phone|call|tel|mobile|fax", "order|isbn"),
-    "iban": (0.9, "iban|bank|account|transfer", "serial"),
+    "email": (0.9, "mail|email|contact|write|kontakt|contacto", "example"),
+    "ip": (0.7, "address|server|host|login|ip|adresse", "version|release"),
+    "card": (0.9, "card|visa|mastercard|credit|pay|karte|carte|tarjeta", "order|tracking"),
+    "phone": (0.8, CALLS, "order|isbn"),
+    "iban": (0.6, "iban|bank|account|transfer|konto|compte|cuenta", "serial|part|licence|license|key"),
+    "local_phone": (0.3, CALLS, "order|isbn|invoice|version"),
 }
+MORE, LESS = 0.3, 0.3
+LEAST = 0.5  # score from which a span that isn't of a BASE kind is kept
 NEAR = 40
 SPAN = "struct<kind:string,start:int,end:int,score:double>"
 
@@ -62,24 +73,34 @@ def _confirmed(kind: str, found: Column) -> Column:
         return F.when(F.length(digits).between(16, 19), luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(8, 15)
+    if kind == "local_phone":
+        return F.length(digits).between(7, 11) & ~found.rlike(DATE)
     if kind == "iban":
         return mod97(F.regexp_replace(found, " ", ""))
     return F.lit(True)
 
 
+def _score(text: Column, start: Column, end: Column, kind: str) -> Column:
+    """A span's score by the words within NEAR characters. A word must stand there whole:
+    one that is cut off at the edge doesn't count, so blanks mark the text's own ends."""
+    base, more, less = SCORES[kind]
+    near = F.lower(F.concat(F.when(start <= NEAR, " ").otherwise(""),
+                            F.substring(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR))), F.lit(" "),
+                            F.substring(text, end + 1, F.lit(NEAR)), F.when(F.length(text) <= end + NEAR, " ").otherwise("")))
+    held = lambda words: near.rlike(rf"[^\p{{L}}](?:{words})[^\p{{L}}]")
+    score = F.lit(base) + F.when(held(more), MORE).otherwise(0.0) - F.when(held(less), LESS).otherwise(0.0)
+    return F.round(F.least(score, F.lit(1.0)), 2)
+
+
 def _spans(text: Column, kind: str) -> Column:
     """All confirmed spans of a kind, by start. Splitting at the matches gives the
     text between them, whose lengths place them."""
     between, found = F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0))
-    base, more, less = SCORES[kind]
 
     def place(state, pair):
         start = state["at"] + F.length(pair["between"])
         end = start + F.length(pair["found"])
-        near = F.lower(F.concat_ws(" ", F.substring(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR))),
-                                   F.substring(text, end + 1, F.lit(NEAR))))
-        score = F.round(F.lit(base) + F.when(near.rlike(more), 0.1).otherwise(0.0) - F.when(near.rlike(less), 0.3).otherwise(0.0), 2)
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), _score(text, start, end, kind).alias("score"))
         spans = F.when(_confirmed(kind, pair["found"]), F.concat(state["spans"], F.array(span.cast(SPAN)))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
@@ -87,19 +108,20 @@ def _spans(text: Column, kind: str) -> Column:
     pairs = F.filter(pairs, lambda p: p["found"].isNotNull())
     none = F.array().cast(f"array<{SPAN}>")
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(SIGNS[kind]), F.aggregate(pairs, start, place, lambda s: s["spans"])).otherwise(none)
+    kept = lambda s: s["spans"] if kind in BASE else F.filter(s["spans"], lambda x: x["score"] >= LEAST)
+    return F.when(text.rlike(SIGNS[kind]), F.aggregate(pairs, start, place, kept)).otherwise(none)
 
 
 def find_spans(docs: DataFrame, column: str = "spans") -> DataFrame:
     """Add all spans of personal data of each whole ``text`` as an array of ``kind``,
     ``start``, ``end`` (code points, end exclusive) and ``score``, by kind and start.
-    Spans of one kind never overlap. A null or empty text has none; other columns and
+    Spans of one kind never overlap. Kinds other than BASE need a score of LEAST. A null or empty text has none; other columns and
     repeated rows stay as they are."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.withColumn(column, F.concat(*[_spans(text, k) for k in PATTERNS]))
 
 
-def redact(text: Column, spans: Column, least: float = 0.3) -> Column:
+def redact(text: Column, spans: Column, least: float = 0.0) -> Column:
     """Replace spans that score at least ``least`` by their kind in brackets. Of
     overlapping spans the first names the kind, and all of them go."""
     order = F.array_sort(F.transform(F.filter(spans, lambda s: s["score"] >= least),

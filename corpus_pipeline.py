@@ -7,7 +7,6 @@ landed tables. All but the last return the columns of ``documents``."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmill.llm import decontaminate, jaccard_join, language_id, personal_data, piece_sampling
 from tripmill.llm.queries import documents, language_model, tokenizer_file
@@ -15,12 +14,9 @@ from tripmill.session import run_dir, table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language can be recognised: null, empty, or no letter."""
-    model = language_model(documents(spark, sf_dir))
-    if model is None:  # no labels to learn from
-        return docs.filter(language_id.has_letter())
-    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return language_id.predict(rows, "row", model).filter("lang_pred != 'und'").select("row.*")
+    """Drop texts in none of the languages that the landed labels teach, and those that are
+    null, empty or without a letter."""
+    return language_id.keep_languages(docs, language_model(documents(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

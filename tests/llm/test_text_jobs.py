@@ -53,6 +53,15 @@ def test_token_files_give_the_ids_back(spark, tmp_path):
     assert token_files.read_document(spark, str(tmp_path / "all"), 4).first().ids == token_ids(ODD[4]) + [2]
 
 
+def test_more_text_makes_more_token_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "RANGE_BYTES", 500)
+    docs = spark.createDataFrame([(i, f"text {i} " * 20) for i in range(60)], "doc_id long, text string")
+    token_files.write_tokens(docs, str(tmp_path), BPE, 2)
+    assert spark.read.parquet(f"{tmp_path}/packs").select("part").distinct().count() > 12
+    rows = sorted(token_files.read_tokens(spark, str(tmp_path)).collect(), key=lambda r: r.doc_id)
+    assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(60)]
+
+
 def test_sampled_pieces_repeat_and_decode(spark):
     docs = table(spark)
     first, again = (piece_sampling.encode(d, PIECES) for d in (docs, docs.repartition(5)))

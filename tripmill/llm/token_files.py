@@ -27,6 +27,7 @@ SAMPLE_DOCS = 1000
 SAMPLE_BYTES = 1 << 16
 DICTIONARY_BYTES = 1 << 16
 PACK_BYTES = 4 << 20
+RANGE_BYTES = 64 << 20  # text that one task encodes, about
 LEVEL = 1
 PACKS = ("part int, pack int, before long, first_doc long, last_doc long, dictionary string, "
          "doc_ids array<long>, n_tokens array<long>, ends array<long>, frames binary")
@@ -101,13 +102,15 @@ def _pack(path: str, end_id: int, data: bytes):
 def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> None:
     """Write the token ids of whole texts, each followed by ``end_id``, in ascending
     order of ``doc_id``. A null text counts as empty; rows with a null id come first;
-    repeated rows are all written; an empty table gives an empty store."""
+    repeated rows are all written; an empty table gives an empty store. The number of
+    ranges of ids grows with the text, so that a task's share of it doesn't."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
     data = train_dictionary(docs, tokenizer, end_id)
     spark.createDataFrame([(hashlib.sha256(data).hexdigest(), data)], "dictionary string, data binary") \
         .coalesce(1).write.parquet(f"{folder}/dictionary")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
     docs.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id") \
         .mapInArrow(_pack(tokenizer, end_id, data), PACKS) \
         .write.option("compression", "none").parquet(f"{folder}/packs")

@@ -1,11 +1,30 @@
 """Many small files, and months too large for a task's memory, cost no more than their rows."""
 
+import os
+
+import pytest
 from pyspark.sql import DataFrameWriter
 
 from tripmill import jobs
 from tripmill import schema as S
 from tripmill.plans import clean_job as J
 from tripmill.plans import write as W
+from tripmill.streaming import incremental as INC
+
+
+@pytest.fixture
+def small_files(spark, small_dir, tmp_path):
+    jobs.raw_trips(spark, small_dir).repartition(30).write.parquet(f"{tmp_path}/landed")
+    return f"{tmp_path}/landed"
+
+
+def batches(checkpoint) -> int:
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits"))
+
+
+def test_small_files_share_a_batch(spark, small_files, tmp_path):
+    INC.stream_daily_volume(spark, small_files, f"{tmp_path}/volume", f"{tmp_path}/checkpoint")
+    assert batches(f"{tmp_path}/checkpoint") == 1
 
 
 def test_months_are_written_without_sorting(spark, small_dir, tmp_path, monkeypatch):

@@ -37,19 +37,21 @@ from tripmill.plans import maintain as M
 from tripmill.plans import write as W
 from tripmill.sources import raw as R
 
-# Files per micro-batch: bounds the work of each batch when many files arrive.
-FILES_PER_BATCH = 8
+# Bytes of files in a micro-batch: bounds the work of each batch when much arrives. Every batch has
+# a cost of its own, so many small files share one.
+BATCH_BYTES = 1 << 30
 
 
 def raw_stream(spark: SparkSession, src: str, schema: T.StructType = S.RAW_SCHEMA,
-               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files landing under ``src``, oldest first, as a stream."""
-    return _file_source(spark, files_per_batch).schema(schema).parquet(src)
+               batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The Parquet files landing under ``src``, oldest first, as a stream. Without
+    ``batch_bytes`` all files that a run finds are one batch."""
+    return _file_source(spark, batch_bytes).schema(schema).parquet(src)
 
 
-def _file_source(spark: SparkSession, files_per_batch: int):
-    return (spark.readStream
-            .option("maxFilesPerTrigger", files_per_batch)
+def _file_source(spark: SparkSession, batch_bytes: int | None):
+    stream = spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream
+    return (stream
             .option("maxFileAge", "36500d")  # a file may land long after it was written
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet"))
@@ -86,17 +88,17 @@ def clean_across_schemas(spark: SparkSession, src: str, dst: str, checkpoint: st
                          schema: T.StructType = S.MERGED_SCHEMA) -> DataFrame:
     """Clean every raw file not yet processed, whatever columns and types it stores.
 
-    The stream carries file paths only. Each micro-batch opens its few files by their
+    The stream carries file paths only. Each micro-batch opens its files by their
     own schema, aligns them to ``schema`` (absent columns are NULL, others are left out)
     and writes its own folder, which a replay after a failure replaces. ``dst`` is
     partitioned by batch, pickup year and month. Returns its rows without the batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        paths = [r.path for r in batch.collect()]  # at most FILES_PER_BATCH
+        paths = [r.path for r in batch.collect()]
         clean = C.clean_rows(R.read_files(batch.sparkSession, paths, schema)).select(*_clean_columns(schema))
         clean.write.mode("overwrite").partitionBy(*S.PARTITION_KEYS).parquet(f"{dst}/batch_id={batch_id}")
 
-    files = _file_source(spark, FILES_PER_BATCH).format("binaryFile") \
+    files = _file_source(spark, BATCH_BYTES).format("binaryFile") \
         .schema("path string, modificationTime timestamp, length long, content binary").load(src)
     _run(files.where("length > 0").select("path").writeStream
          .option("checkpointLocation", checkpoint)

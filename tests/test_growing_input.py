@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from tripmill import jobs
 from tripmill import schema as S
 from tripmill.operators import clean as C
+from tripmill.operators import quality as Q
 from tripmill.plans import clean_job as J
 from tripmill.plans import write as W
 from tripmill.streaming import incremental as INC
@@ -28,7 +29,7 @@ def test_small_files_share_a_batch(spark, small_files, tmp_path):
     assert batches(f"{tmp_path}/checkpoint") == 1
 
 
-@pytest.mark.parametrize("grouped", [C.deduplicate])
+@pytest.mark.parametrize("grouped", [Q.duplicate_groups, C.deduplicate])
 def test_rows_are_moved_before_they_are_grouped(spark, small_dir, grouped):
     plan = grouped(jobs.raw_trips(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")

@@ -144,7 +144,7 @@ def impossible_speeds(df: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH,
 
 def duplicate_groups(df: DataFrame) -> DataFrame:
     """Each row that occurs more than once, with its number of copies."""
-    return (df.groupBy(*[F.col(f"`{c}`") for c in df.columns])
+    return (C.gather(df, df.columns).groupBy(*[F.col(f"`{c}`") for c in df.columns])
               .agg(F.count(F.lit(1)).alias("copies"))
               .where(F.col("copies") > 1))
 

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tripmill import jobs
 from tripmill import schema as S
@@ -11,6 +12,7 @@ from tripmill.operators import clean as C
 from tripmill.operators import quality as Q
 from tripmill.plans import clean_job as J
 from tripmill.plans import write as W
+from tripmill.session import run_dir
 from tripmill.streaming import incremental as INC
 
 
@@ -24,6 +26,15 @@ def batches(checkpoint) -> int:
     return sum(name.isdigit() for name in os.listdir(f"{checkpoint}/commits"))
 
 
+def test_a_run_compares_all_new_files_with_the_table_at_once(spark, small_files, tmp_path):
+    spark.sql(f"DROP TABLE IF EXISTS {J.CLEAN_DB}.clean_at_once")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {J.CLEAN_DB}")
+    got = INC.clean_unseen(spark, small_files, f"{J.CLEAN_DB}.clean_at_once", f"{tmp_path}/clean", f"{tmp_path}/checkpoint")
+    record = [c for c in S.CLEAN_COLUMNS if c != S.SOURCE_FILE]
+    assert got.count() == J.default_rules(spark.read.parquet(small_files)).select(*record).distinct().count()
+    assert batches(f"{tmp_path}/checkpoint") == 1
+
+
 def test_small_files_share_a_batch(spark, small_files, tmp_path):
     INC.stream_daily_volume(spark, small_files, f"{tmp_path}/volume", f"{tmp_path}/checkpoint")
     assert batches(f"{tmp_path}/checkpoint") == 1

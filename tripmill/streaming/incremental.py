@@ -113,12 +113,13 @@ def clean_unseen(spark: SparkSession, src: str, table: str, path: str, checkpoin
     """Clean every raw file not yet processed and add the trips that ``table`` lacks.
 
     Senders repeat records in later files; each counts once, with the file that brought it
-    first. The table is created below ``path`` by the first run. Returns it read back."""
+    first. The table is created below ``path`` by the first run. All files that a run finds are
+    compared with the table at once, since each comparison reads it anew. Returns it read back."""
     if not spark.catalog.tableExists(table):
         database, name = table.split(".")
         empty = C.clean_rows(spark.createDataFrame([], schema)).select(*_clean_columns(schema))
         W.replace_table(spark, empty, database, name, path, S.PARTITION_KEYS)
-    _run(raw_stream(spark, src, schema).writeStream
+    _run(raw_stream(spark, src, schema, batch_bytes=None).writeStream
          .option("checkpointLocation", checkpoint)
          .foreachBatch(lambda batch, _: M.add_unseen_trips(batch.sparkSession, table, batch)))
     spark.catalog.refreshTable(table)

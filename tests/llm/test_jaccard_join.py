@@ -3,7 +3,11 @@
 import random
 import re
 
-from tripmill.llm.jaccard_join import near_duplicates
+from pyspark.sql import functions as F
+
+from tripmill.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from tripmill.llm.listed import maybe_listed
+from tripmill.session import settings
 
 
 def brute_force(rows, size=5):
@@ -81,3 +85,18 @@ def test_repeated_rows_and_no_rows(spark):
     rows = [(4, "a b c d e f g"), (4, "a b c d e f g"), (2, "A b c d e f g"), (9, "other")]
     assert run(spark, rows) == [(2, 3, 2), (4, 3, 2), (4, 3, 2), (9, 1, 9)]
     assert run(spark, []) == []
+
+
+def test_rows_that_stay_are_not_moved(spark):
+    # Invented texts. Rows that were moved by their keys would come back in another order.
+    rows = [(i, " ".join(f"n{i}w{k}" for k in range(9))) for i in range(300)]
+    docs = spark.createDataFrame([*rows, (300, rows[7][1])], "doc_id long, text string").coalesce(1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = [r.doc_id for r in drop_near_duplicates(docs).collect()]
+    assert kept == list(range(300))
+
+
+def test_every_listed_key_is_marked_and_few_others(spark):
+    keys = spark.range(4000).select(F.xxhash64("id").alias("key"), "id")
+    listed = maybe_listed(keys, keys.where("id < 1000").select("key")).where("listed")
+    assert listed.where("id < 1000").count() == 1000 and listed.count() < 1010

@@ -13,7 +13,7 @@ from tripmill.plans import catalog as CAT
 from tripmill.plans import clean_job as J
 from tripmill.plans import maintain as M
 from tripmill.plans import write as W
-from tripmill.session import run_dir
+from tripmill.session import run_dir, settings
 
 
 def test_readers_of_a_replaced_table_never_fail(spark, tmp_path):
@@ -74,6 +74,24 @@ def test_new_columns_and_wider_values_reach_the_clean_table(spark, small_dir, wi
         assert norm_rows(got.select(*raw.columns, "surcharge", S.DURATION, *S.PARTITION_KEYS).collect()) == want
 
 
+def test_a_wider_type_moves_only_new_rows(spark, small_dir, monkeypatch):
+    raw, path = jobs.raw_trips(spark, small_dir), f"{run_dir(spark, 'widened')}/clean"
+    J.raw_to_clean(spark, raw, path, table="clean_widened")
+    # Made up for the test: a file that counts passengers in fractions.
+    new = raw.where("vendorid = 1").withColumns({S.SOURCE_FILE: F.lit("new"), "passenger_count": F.col("passenger_count") + 0.5})
+    plans, save = [], W.save
+
+    def watched(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        save(df, *args, **options)
+
+    monkeypatch.setattr(W, "save", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as if there were very many new rows
+        M.absorb_rows(spark, f"{J.CLEAN_DB}.clean_widened", new, path)
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0]
+    assert plans[0].index("Union") < plans[0].index("hashpartitioning(pickup_year")
+
+
 @pytest.mark.parametrize("bound", [2, 7, 50_000])
 def test_clustered_months_keep_rows_in_order_and_files_small(spark, small_dir, bound):
     J.raw_to_clean(spark, jobs.raw_trips(spark, small_dir).where("pulocationid % 5 = 1"), f"{run_dir(spark, 'cluster')}/clean", table="clean_clustered")

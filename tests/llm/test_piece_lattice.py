@@ -1,10 +1,13 @@
 """Sampled pieces follow their weights, and long runs without a space are one lattice."""
 
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from tripmill.llm import piece_sampling
 from tripmill.llm.piece_sampling import decode_pieces, lattice, sample_pieces
 
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -52,3 +55,25 @@ def test_pieces_span_every_place_of_a_long_run():
         crossed |= inside
     # A lattice cut at fixed places would leave every 64th one uncrossed.
     assert abs(crossed[64:len(text):64].mean() - crossed.mean()) < 0.1
+
+
+def test_loading_hashes_all_pieces_together(monkeypatch):
+    calls, add = [], piece_sampling._add
+    monkeypatch.setattr(piece_sampling, "_add", lambda h, char: calls.append(len(h)) or add(h, char))
+    model = piece_sampling.Lattice(PIECES, 1.0)
+    assert len(calls) == model.longest < 100
+
+
+def test_memory_is_bounded_by_a_part_of_a_batch():
+    rng = np.random.default_rng(1)
+    words = ["".join(w) for w in rng.choice(list("etaoinshrdlu"), (120_000, 8))]  # made up for the test
+    texts = [" ".join(words[k:k + 200]) for k in range(0, len(words), 200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts), pa.array(range(len(texts)))], ["doc_id", "text", "key"])
+    encode = piece_sampling._encode(PIECES, 1.0, 0)
+    lattice(PIECES, 1.0)
+    tracemalloc.start()
+    try:
+        assert all(all(part.column(3).to_pylist()) for part in encode(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
